@@ -196,3 +196,20 @@ def woe_soft_target(spark: SparkSession, folder: str, feature: str = "platform",
     return W.bucket_woe(counts, key="level", bad_type="double").select("level", "n", "bad", "woe", "iv_part")
 
 
+
+
+def woe_transform_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream applications through the stored WoE model; returns the sink's final contents.
+
+    The model is fitted once on labelled rows and stored before the stream
+    starts; the stream reloads it, drops repeated app_id and writes
+    (app_id, feature, woe) to a checkpointed Parquet sink.
+    """
+    from scorekit.streaming.woe_stream import run_to_completion, table_stream, woe_stream
+
+    work = work or run_folder(spark, "woe_stream")
+    save_woe_model(spark, fit_scorecard(spark, folder), f"{work}/model")
+    model, _ = load_woe_model(spark, f"{work}/model")
+    stream = woe_stream(table_stream(spark, folder, "applications"), model)
+    run_to_completion(stream, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")

@@ -71,3 +71,30 @@ def test_merge_small_bins_prefers_left_on_ties(spark):
     out = merge_small_bins(counts, 0.05).orderBy("bin").toPandas()
     lo, hi, n = brute_merge([r[2] for r in rows], [r[3] for r in rows], [r[4] for r in rows])
     assert list(out.n) == n and list(out.lower) == lo
+
+
+def test_stream_matches_sql(spark, sf01):
+    check(spark, S.woe_transform_stream, "woe_transform_stream", sf01, ["app_id", "feature"], rtol=1e-8, atol=1e-9)
+
+
+def test_stream_is_exact_across_batches_and_restarts(spark, sf01, tmp_path):
+    from scorekit.operators.woe import WoeModel
+    from scorekit.sources.tables import applications, labelled_applications
+    from scorekit.streaming.woe_stream import run_to_completion, woe_stream
+
+    apps = applications(spark, sf01)
+    model = WoeModel.fit(labelled_applications(spark, sf01), S.FEATURES)
+    # Re-deliver every application once more in a later file, so copies span micro-batches.
+    src = str(tmp_path / "src")
+    raw = spark.read.parquet(f"{sf01}/applications.parquet")
+    raw.repartition(4).write.parquet(src)
+    stream = woe_stream(spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src), model)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run_to_completion(stream, out, ckpt)
+    raw.limit(500).write.mode("append").parquet(src)
+    stream = woe_stream(spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src), model)
+    run_to_completion(stream, out, ckpt)
+    got = spark.read.parquet(out)
+    expected = model.transform_long(apps, ["app_id"])
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
