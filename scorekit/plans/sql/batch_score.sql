@@ -8,7 +8,7 @@ WITH apps AS (
   UNION ALL SELECT app_id, 'loan_amount_ratio' AS feature, CAST(loan_amount_ratio AS DOUBLE) AS value FROM lab
 ), fit_vals AS (
   SELECT feature, value FROM fit_long
-  WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value) AND value <> -1
+  WHERE value IS NOT NULL AND isfinite(value) AND value <> -1
 ), fit_st AS (
   SELECT feature, count(*) AS n, count(DISTINCT value) AS d FROM fit_vals GROUP BY feature
 ), fit_k AS (
