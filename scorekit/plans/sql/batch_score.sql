@@ -32,7 +32,7 @@ WITH apps AS (
   UNION ALL SELECT app_id, label, 'risk_score' AS feature, CAST(risk_score AS DOUBLE) AS value FROM lab
   UNION ALL SELECT app_id, label, 'loan_amount_ratio' AS feature, CAST(loan_amount_ratio AS DOUBLE) AS value FROM lab
 ), binned AS (
-  SELECT l.*, CAST(CASE WHEN value IS NULL OR isnan(value) THEN -2 WHEN value = -1 THEN -1
+  SELECT l.*, CAST(CASE WHEN value IS NULL OR (NOT isfinite(value) AND NOT isinf(value)) THEN -2 WHEN value = -1 THEN -1
          ELSE 1 + (SELECT count(*) FROM cuts c WHERE c.feature = l.feature AND c.cut < l.value) END AS INTEGER) AS bin
   FROM long_rows l
 ), wt AS (
@@ -56,7 +56,7 @@ all_long AS (
   UNION ALL SELECT app_id, 'risk_score' AS feature, CAST(risk_score AS DOUBLE) AS value FROM apps
   UNION ALL SELECT app_id, 'loan_amount_ratio' AS feature, CAST(loan_amount_ratio AS DOUBLE) AS value FROM apps
 ), all_binned AS (
-  SELECT l.*, CAST(CASE WHEN value IS NULL OR isnan(value) THEN -2 WHEN value = -1 THEN -1
+  SELECT l.*, CAST(CASE WHEN value IS NULL OR (NOT isfinite(value) AND NOT isinf(value)) THEN -2 WHEN value = -1 THEN -1
          ELSE 1 + (SELECT count(*) FROM cuts c WHERE c.feature = l.feature AND c.cut < l.value) END AS INTEGER) AS bin
   FROM all_long l
 ), tr AS (

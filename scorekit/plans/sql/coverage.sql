@@ -14,6 +14,6 @@ WITH apps AS (
   UNION ALL SELECT 'phone_used_time' AS feature, CAST(phone_used_time AS DOUBLE) AS value FROM apps
 )
 SELECT feature, CAST(count(*) AS BIGINT) AS n,
-       1 - sum(CASE WHEN value IS NULL OR isnan(value) OR value = -1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS coverage,
-       1 - sum(CASE WHEN value IS NULL OR isnan(value) OR value = -1 THEN 1 ELSE 0 END)::DOUBLE / count(*) < 0.2 AS low
+       1 - sum(CASE WHEN value IS NULL OR (NOT isfinite(value) AND NOT isinf(value)) OR value = -1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS coverage,
+       1 - sum(CASE WHEN value IS NULL OR (NOT isfinite(value) AND NOT isinf(value)) OR value = -1 THEN 1 ELSE 0 END)::DOUBLE / count(*) < 0.2 AS low
 FROM long_rows GROUP BY feature

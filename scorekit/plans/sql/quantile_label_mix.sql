@@ -12,7 +12,7 @@ WITH apps AS (
   UNION ALL SELECT label, 'model_score_b' AS feature, CAST(model_score_b AS DOUBLE) AS value FROM lab
   UNION ALL SELECT label, 'loan_amount_ratio' AS feature, CAST(loan_amount_ratio AS DOUBLE) AS value FROM lab
   UNION ALL SELECT label, 'phone_used_time' AS feature, CAST(phone_used_time AS DOUBLE) AS value FROM lab
-), v AS (SELECT feature, label, CASE WHEN value IS NULL OR isnan(value) THEN -999 ELSE value END AS value FROM long_rows),
+), v AS (SELECT feature, label, CASE WHEN value IS NULL OR (NOT isfinite(value) AND NOT isinf(value)) THEN -999 ELSE value END AS value FROM long_rows),
 r AS (SELECT feature, label, round_even(cume_dist() OVER (PARTITION BY feature ORDER BY value) * 100, 0) / 100 AS rank FROM v),
 classes AS (SELECT DISTINCT label FROM v),
 grid AS (SELECT DISTINCT r.feature, r.rank, c.label FROM r, classes c),

@@ -3,7 +3,7 @@ WITH apps AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id) AS rn FROM applications) t WHERE rn = 1
 ), lab AS (SELECT CAST(income AS DOUBLE) AS x, label AS y FROM apps WHERE label IS NOT NULL),
 tagged AS (
-  SELECT x, y, CASE WHEN x IS NULL OR isnan(x) THEN 'missing' WHEN x = -1 THEN 'special:-1'
+  SELECT x, y, CASE WHEN x IS NULL OR (NOT isfinite(x) AND NOT isinf(x)) THEN 'missing' WHEN x = -1 THEN 'special:-1'
                     WHEN x = -999 THEN 'special:-999' END AS sp FROM lab
 ), reg AS (SELECT x FROM tagged WHERE sp IS NULL),
 st AS (SELECT count(*) AS n, count(DISTINCT x) AS d FROM reg),
