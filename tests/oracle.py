@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+import numbers
 import os
 
 import duckdb
@@ -45,7 +46,8 @@ def _close(a, b, rtol, atol):
         return len(a) == len(b) and all(_close(x, y, rtol, atol) for x, y in zip(a, b))
     if isinstance(a, (bool,)) or isinstance(b, (bool,)):
         return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+    if isinstance(a, numbers.Real) and isinstance(b, numbers.Real):
+        a, b = float(a), float(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
         return abs(a - b) <= atol + rtol * abs(b)
