@@ -37,6 +37,11 @@ def _norm(v):
     return v
 
 
+def _naive_utc(v):
+    t = pd.Timestamp(v)
+    return t.tz_convert("UTC").tz_localize(None) if t.tzinfo is not None else t
+
+
 def _close(a, b, rtol, atol):
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
@@ -44,6 +49,8 @@ def _close(a, b, rtol, atol):
     if isinstance(a, (list, tuple)) or hasattr(a, "__len__") and not isinstance(a, str):
         a, b = list(a), list(b)
         return len(a) == len(b) and all(_close(x, y, rtol, atol) for x, y in zip(a, b))
+    if isinstance(a, (pd.Timestamp,)) or isinstance(b, (pd.Timestamp,)):
+        return _naive_utc(a) == _naive_utc(b)
     if isinstance(a, (bool,)) or isinstance(b, (bool,)):
         return bool(a) == bool(b)
     if isinstance(a, numbers.Real) and isinstance(b, numbers.Real):
