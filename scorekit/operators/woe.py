@@ -158,6 +158,17 @@ def _fmt(v: float) -> str:
     return str(int(v)) if float(v).is_integer() else repr(float(v))
 
 
+def bucket_expr(x: Column, edges: Sequence[float], specials: Sequence[float] = ()) -> Column:
+    """Bucket label of x: 'missing', 'special:<v>', else '0' .. for (e_i, e_i+1] ('0' also takes e_0)."""
+    regular = F.lit(None).cast("string")
+    if len(edges) >= 2:
+        expr = F.when(x <= F.lit(edges[1]), F.lit("0"))
+        for i in range(2, len(edges)):
+            expr = expr.when(x <= F.lit(edges[i]), F.lit(str(i - 1)))
+        regular = expr.otherwise(F.lit(str(len(edges) - 2)))
+    return F.coalesce(special_bucket_column(x, specials), regular)
+
+
 def continuous_buckets(df: DataFrame, value: str, label: str, specials: Sequence[float] = (-1.0, -999.0),
                        qnt_num: int = 16, min_block_size: int = 16,
                        edges: Sequence[float] | None = None) -> DataFrame:
@@ -194,13 +205,7 @@ def continuous_buckets(df: DataFrame, value: str, label: str, specials: Sequence
         edge_list = [float(v) for v in edges]
     if len(set(edge_list)) != len(edge_list):
         raise WoeError(f"repeated bucket edges {edge_list}")
-    buckets = F.lit(None).cast("string")
-    if len(edge_list) >= 2:
-        expr = F.when(F.col("x") <= F.lit(edge_list[1]), F.lit("0"))
-        for i in range(2, len(edge_list)):
-            expr = expr.when(F.col("x") <= F.lit(edge_list[i]), F.lit(str(i - 1)))
-        buckets = expr.otherwise(F.lit(str(len(edge_list) - 2)))
-    tagged = tagged.withColumn("bucket", F.coalesce(F.col("_sp"), buckets))
+    tagged = tagged.withColumn("bucket", bucket_expr(F.col("x"), edge_list, specials))
     counts = tagged.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("bad"))
     spark = df.sparkSession
     bounds = [(str(i), edge_list[i], edge_list[i + 1]) for i in range(len(edge_list) - 1)]
