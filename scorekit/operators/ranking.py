@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,9 +137,13 @@ def value_counts_cumulative(df: DataFrame, by: Sequence[str], value: str,
     """Distinct values per group with their count ``_c`` and cumulative count.
 
     Returns ``(rows, stats)``: rows hold (by, value, _c, cum__c); stats hold one
-    row per group with ``n`` (values) and ``d`` (distinct values).
+    row per group with ``n`` (values) and ``d`` (distinct values).  The
+    distinct-value table is persisted (memory, spilling to disk) because the
+    kernel and the quantile targets read it several times; the input rows are
+    then scanned once.
     """
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_d", F.lit(1))
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_d", F.lit(1)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     rows, totals = running_totals(counts, by, [value], ["_c", "_d"], buckets=buckets)
     stats = totals.select(*by, F.col("tot__c").alias("n"), F.col("tot__d").alias("d"))
     return rows.drop("_d", "cum__d", "tot__d", "tot__c"), stats
