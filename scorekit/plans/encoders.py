@@ -156,8 +156,10 @@ def encode_target_oof(spark: SparkSession, folder: str, folds: int = 5, smooth:
     # One row per fold: bounded.
     priors = fold_prior.select("fold", ((F.lit(as_) - F.col("fs")) / (F.lit(an) - F.col("fn"))).alias("prior"))
     full_prior = F.lit(as_ / an if an else None).cast("double")
-    enc = long.join(totals, ["feature", "_k"], "left").join(per_fold, ["feature", "_k", "fold"], "left") \
-        .join(F.broadcast(priors), "fold", "left")
+    # Level tables are small next to the rows: broadcast after a size check, so a
+    # level holding a large share of the rows does not skew a shuffle join.
+    enc = join_lookup(long, totals, ["feature", "_k"], "left")
+    enc = join_lookup(enc, per_fold, ["feature", "_k", "fold"], "left").join(F.broadcast(priors), "fold", "left")
     n = F.coalesce(F.col("n_t"), F.lit(0)) - F.coalesce(F.col("n_f"), F.lit(0))
     s = F.coalesce(F.col("s_t"), F.lit(0.0)) - F.coalesce(F.col("s_f"), F.lit(0.0))
     oof = smoothed_mean(n, s, F.col("prior"), min_samples, smooth)
