@@ -12,7 +12,7 @@ from tests.sqlcheck import check
 CASES = [
     ("applications_ingest", ["app_id"]), ("intake_normalize", ["row_ref"]),
     ("repayment_state_upsert", ["repay_id"]), ("performance_labels", ["app_id"]),
-    ("event_sequences_stream", ["uid"]),
+    ("event_sequences_stream", ["uid"]), ("vintage_curves", ["vintage", "mob"]),
 ]
 
 
