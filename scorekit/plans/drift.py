@@ -115,3 +115,30 @@ def feature_psi_monthly(spark: SparkSession, folder: str, base_year: int = 2019)
     rows = long_form(df, ["is_base", "grp"], MONTHLY_FEATURES).withColumn("value", missing_as(F.col("value")))
     out = D.numeric_psi(rows, smooth_empty=True)
     return out.select("feature", F.col("grp").cast("int").alias("month"), "base_rows", "observed_rows", "psi")
+
+
+def score_drift_by_segment(spark: SparkSession, folder: str, segment: str = "product") -> DataFrame:
+    """PSI of each production model's score per segment and run month, against the model's first run month.
+
+    Current scores (latest run per application and model, null scores
+    dropped) are joined to the application's segment.  Edges come from each
+    (model, segment)'s base-month deciles; empty bins count one row.  Months
+    after the base month are the observed groups.
+    """
+    from scorekit.sources.tables import current_scores, read_table
+
+    runs = read_table(spark, folder, "score_runs", ["app_id", "model_name", "run_date", "score", "weight",
+                                                   "scored_at"])
+    cur = current_scores(runs).withColumn("month", (F.col("run_date") / 100).cast("int"))
+    seg = applications(spark, folder, [segment]).select("app_id", F.coalesce(F.col(segment), F.lit("null"))
+                                                        .alias("segment"))
+    rows = cur.join(seg, "app_id")
+    base = rows.groupBy("model_name").agg(F.min("month").alias("base_month"))
+    rows = rows.join(F.broadcast(base), "model_name")
+    key = F.concat_ws("|", "model_name", "segment")
+    tagged = rows.select(key.alias("feature"), (F.col("month") == F.col("base_month")).alias("is_base"),
+                         F.col("month").alias("grp"), F.col("score").cast("double").alias("value"))
+    out = D.numeric_psi(tagged, smooth_empty=True)
+    parts = F.split(F.col("feature"), r"\|", 2)
+    return out.select(parts.getItem(0).alias("model_name"), parts.getItem(1).alias("segment"),
+                      F.col("grp").cast("int").alias("month"), "base_rows", "observed_rows", "psi")
