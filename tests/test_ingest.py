@@ -13,6 +13,7 @@ CASES = [
     ("applications_ingest", ["app_id"]), ("intake_normalize", ["row_ref"]),
     ("repayment_state_upsert", ["repay_id"]), ("performance_labels", ["app_id"]),
     ("event_sequences_stream", ["uid"]), ("vintage_curves", ["vintage", "mob"]),
+    ("roll_rates", ["from_bucket", "to_bucket"]),
 ]
 
 
