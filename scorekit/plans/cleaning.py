@@ -37,12 +37,46 @@ def fill_value(c: Column, targets: Column, value: float | None) -> Column:
     return F.when(targets, F.lit(value).cast("double")).otherwise(c)
 
 
-def impute(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill null, NaN and infinite income with the median of the remaining values."""
-    df = applications(spark, folder, ["income"])
-    m = quantiles_of(df, ["income"], [0.5])["income"][0]
-    x = F.col("income")
-    return df.select("app_id", fill_value(x, ~is_finite(x), m).alias("income_filled"))
+#: Which cells a fill replaces: missing (null, NaN), also infinities, or anything not a finite number.
+FILL_TARGETS = ("missing", "missing_inf", "not_finite")
+
+
+def fill_targets(x: Column, targets: str) -> Column:
+    if targets == "missing":
+        return x.isNull() | F.isnan(x)
+    if targets in ("missing_inf", "not_finite"):
+        return ~is_finite(x)
+    raise ValueError(f"unknown fill targets {targets!r}")
+
+
+def fitted_fill(df: DataFrame, column: str, method="median", value: float | None = None,
+                targets: str = "not_finite") -> float | None:
+    """The fill value of ``column``: a constant ``value`` (which wins), or the median, the mean or a
+    custom aggregate (a function Column -> Column) of the cells that are not fill targets."""
+    if value is not None:
+        return float(value)
+    x = F.col(column).cast("double")
+    rest = df.filter(~fill_targets(x, targets))
+    if method == "median":
+        return quantiles_of(rest, [column], [0.5])[column][0]
+    if method == "mean":
+        return rest.agg(F.avg(x)).collect()[0][0]
+    if callable(method):
+        return rest.agg(method(x)).collect()[0][0]
+    raise ValueError(f"unknown fill method {method!r}")
+
+
+def impute(spark: SparkSession, folder: str, column: str = "income", method="median", value: float | None = None,
+           targets: str = "not_finite") -> DataFrame:
+    """Fill null, NaN and infinite income with the median of the remaining values.
+
+    ``method`` may also be 'mean' or a custom aggregate, ``value`` a constant
+    that wins over the method, and ``targets`` 'missing' to leave infinities.
+    """
+    df = applications(spark, folder, [column])
+    m = fitted_fill(df, column, method, value, targets)
+    x = F.col(column).cast("double")
+    return df.select("app_id", fill_value(x, fill_targets(x, targets), m).alias(f"{column}_filled"))
 
 
 def train_mode(df: DataFrame, column: str) -> str | None:
@@ -73,19 +107,39 @@ def clip_keep_gaps(x: Column, lo: float | None, hi: float | None) -> Column:
             .when(x < F.lit(lo), F.lit(lo)).when(x > F.lit(hi), F.lit(hi)).otherwise(x))
 
 
+def outside(x: Column, lo: float | None, hi: float | None) -> Column:
+    """True for values strictly outside [lo, hi]; null and NaN are never outside."""
+    if lo is None or hi is None:
+        return F.lit(False)
+    return F.coalesce(~(x.isNull() | F.isnan(x)) & ((x < F.lit(lo)) | (x > F.lit(hi))), F.lit(False))
+
+
 def winsorize(spark: SparkSession, folder: str, features=("amount", "loan_amount_ratio"),
-              lower: float = 0.05, upper: float = 0.95) -> DataFrame:
-    """Clip each feature to its 5th and 95th percentiles (long form)."""
+              lower: float = 0.05, upper: float = 0.95, drop: bool = False) -> DataFrame:
+    """Clip each feature to its 5th and 95th percentiles (long form).
+
+    With ``drop`` the rows strictly outside the percentiles are removed
+    instead of clipped.
+    """
     df = applications(spark, folder, list(features))
     q = quantiles_of(df, features, [lower, upper])
+    if drop:
+        long = df.select("app_id", *[F.col(f).cast("double").alias(f) for f in features]) \
+            .unpivot(["app_id"], list(features), "feature", "value")
+        keep = F.lit(True)
+        for f in features:
+            keep = keep & ~((F.col("feature") == f) & outside(F.col("value"), *q[f]))
+        return long.filter(keep)
     wide = df.select("app_id", *[clip_keep_gaps(F.col(f).cast("double"), *q[f]).alias(f) for f in features])
     return wide.unpivot(["app_id"], list(features), "feature", "value")
 
 
-def clip_range(spark: SparkSession, folder: str, lo: int = 18, hi: int = 75) -> DataFrame:
-    """Age limited to [18, 75]; a null age stays null."""
+def clip_range(spark: SparkSession, folder: str, lo: int = 18, hi: int = 75, drop: bool = False) -> DataFrame:
+    """Age limited to [18, 75]; a null age stays null.  With ``drop``, rows outside are removed instead."""
     df = applications(spark, folder, ["age"])
     a = F.col("age")
+    if drop:
+        return df.filter(a.isNull() | a.between(lo, hi)).select("app_id", a.cast("int").alias("age_clipped"))
     clipped = F.when(a.isNull(), a).when(a < lo, F.lit(lo)).when(a > hi, F.lit(hi)).otherwise(a)
     return df.select("app_id", clipped.cast("int").alias("age_clipped"))
 
@@ -94,11 +148,23 @@ def clip_range(spark: SparkSession, folder: str, lo: int = 18, hi: int = 75) ->
 UNUSABLE_SEX = ["Unknown", "未知"]
 
 
-def drop_values(spark: SparkSession, folder: str, values: Sequence[str] = tuple(UNUSABLE_SEX)) -> DataFrame:
-    """Applications whose sex is not a listed value; null sex is kept."""
-    df = applications(spark, folder, ["sex"])
-    s = F.col("sex")
-    return df.filter(s.isNull() | ~s.isin(list(values))).select("app_id", "sex")
+#: Beyond this many listed values they are matched by an anti join instead of a literal list.
+LITERAL_LIST_LIMIT = 1000
+
+
+def drop_values(spark: SparkSession, folder: str, values: Sequence[str] = tuple(UNUSABLE_SEX),
+                column: str = "sex") -> DataFrame:
+    """Applications whose sex is not a listed value; null sex is kept.
+
+    A long list is matched with a left anti join against a table of the
+    values instead of one large literal list.
+    """
+    df = applications(spark, folder, [column])
+    c = F.col(column)
+    if len(values) <= LITERAL_LIST_LIMIT:
+        return df.filter(c.isNull() | ~c.isin(list(values))).select("app_id", column)
+    listed = spark.createDataFrame([(v,) for v in values], f"{column} string")
+    return df.join(listed, column, "left_anti").select("app_id", column)
 
 
 def log_scaled(x: Column, sentinel: float = -1.0) -> Column:

@@ -1,8 +1,10 @@
 import math
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from scorekit.plans import cleaning as C
 from tests.oracle import duck
@@ -52,3 +54,27 @@ def test_gauss_rank_is_monotone_and_symmetric(spark, sf01):
     g = pdf["g"].to_numpy()
     assert abs(g[0] + g[-1]) < 1e-9
     assert (pd.Series(g).diff().dropna() > 0).all()
+
+
+def test_fill_options(spark, odd):
+    df = C.applications(spark, odd, ["income"])
+    const = C.impute(spark, odd, value=-5.0).toPandas()
+    raw = df.toPandas().set_index("app_id")["income"]
+    got = const.set_index("app_id")["income_filled"]
+    bad = raw.isna() | ~np.isfinite(raw.astype(float))
+    assert (got[bad] == -5.0).all() and (got[~bad] == raw[~bad]).all()
+    mean = C.fitted_fill(df, "income", "mean")
+    assert mean == pytest.approx(raw[~bad].astype(float).mean())
+    assert C.fitted_fill(df, "income", lambda x: F.max(x)) == raw[~bad].astype(float).max()
+
+
+def test_drop_options(spark, odd):
+    kept = C.winsorize(spark, odd, drop=True).toPandas()
+    clipped = C.winsorize(spark, odd).toPandas()
+    assert len(kept) < len(clipped)
+    ages = C.clip_range(spark, odd, drop=True).toPandas()["age_clipped"].dropna()
+    assert ages.between(18, 75).all()
+    many = ["Unknown", "未知"] + [f"level{i}" for i in range(1200)]
+    a = {r["app_id"] for r in C.drop_values(spark, odd, many).collect()}
+    b = {r["app_id"] for r in C.drop_values(spark, odd).collect()}
+    assert a == b
