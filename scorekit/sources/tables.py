@@ -55,9 +55,16 @@ def applications(spark: SparkSession, folder: str,
 
 def labelled_applications(spark: SparkSession, folder: str,
                           columns: Iterable[str] | None = None) -> DataFrame:
-    """Applications with a matured label (label not null)."""
-    cols = None if columns is None else list(dict.fromkeys(list(columns) + ["label"]))
-    return applications(spark, folder, cols).filter(F.col("label").isNotNull())
+    """Applications with a matured label (label not null).
+
+    Rows sharing an app_id are identical copies, so the label filter is
+    applied before the de-duplication: it reaches the Parquet scan as a pushed
+    filter and unlabelled rows are never shuffled.
+    """
+    cols = None if columns is None else ["app_id"] + [c for c in dict.fromkeys(list(columns) + ["label"])
+                                                      if c != "app_id"]
+    rows = read_table(spark, folder, "applications", cols).filter(F.col("label").isNotNull())
+    return unique_by(rows, "app_id")
 
 
 def current_scores(score_runs: DataFrame) -> DataFrame:
