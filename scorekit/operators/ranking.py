@@ -25,6 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorekit.session import checkpoint_root
+
 #: Buckets per group.  More buckets mean more, smaller window tasks.
 DEFAULT_BUCKETS = 64
 #: Beyond this many groups the small tables are joined by shuffle, not broadcast.
@@ -116,6 +118,33 @@ def running_totals(
     return out, totals
 
 
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Add the 0-based position of each row within its ``by`` group, in ``order``.
+
+    The rows are sorted once over all groups by range, so a large group spans
+    several partitions.  A row's place in its partition, less the place where its
+    group starts there, plus the group's rows in earlier partitions, is its
+    position.  The sorted rows are checkpointed first: ranges drawn anew could
+    differ.  The groups' places in partitions are joined by (group, partition),
+    which is never one hot key.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = list(dict.fromkeys([*by, *order]))
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+              .withColumns({"_part": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(2**33 - 1)}))
+    groups = {f"_g{i}": F.col(c) for i, c in enumerate(by)}
+    pieces = placed.groupBy("_part", *[c.alias(g) for g, c in groups.items()]).agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).withColumnRenamed("_part", "_p")
+    same = F.col("_part") == F.col("_p")
+    for g, c in groups.items():
+        same &= c.eqNullSafe(F.col(g))
+    return placed.join(pieces, same).select(
+        *df.columns, (F.col("_before") + F.col("_at") - F.col("_first")).cast("long").alias(name))
+
+
 def ordinal_positions(
     df: DataFrame, by: Sequence[str], key: str, tiebreak: str,
     buckets: int = DEFAULT_BUCKETS, name: str = "position",
