@@ -32,8 +32,8 @@ BLANK = 32
 MODEL_GRAMS = 2_000_000
 #: Training texts per language on which rejection is calibrated.
 CALIBRATION_TEXTS = 2_000
-#: Standard deviations of cross-entropy above the mean at which a text is rejected.
-REJECT_AT = 6.0
+#: Standard deviations of cross-entropy above the middle at which a text is rejected; texts mixing known languages stay well below.
+REJECT_AT = 20.0
 #: Standard deviation of the bits of one letter, by which short texts scatter.
 LETTER_SPREAD = 2.5
 #: Characters of evidence on which the score of a prediction rests.

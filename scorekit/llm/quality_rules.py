@@ -38,7 +38,7 @@ LEAST_WORDS_COMMON = 100
 #: Words a language needs for a reference of its own.
 LEAST_REFERENCE_WORDS = 2000
 #: Largest distances of a document kept.
-MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.23
+MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.26, 0.25
 
 
 def repeated_words(found: Column) -> Column:

@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.llm import bpe, decontamination, language_id, quality_ranking, quality_rules, samples, secrets, sharding, toxicity
+from scorekit.llm import bpe, decontamination, jaccard_join, language_id, quality_ranking, quality_rules, samples, secrets, sharding, toxicity
 from scorekit.sources.tables import read_table
 
 SHARDS = 24
@@ -108,3 +108,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.filter(_remainder(5) != 0))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "entropy", "rejected")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles of every document and the group of near duplicates that it belongs to."""
+    return jaccard_join.link_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
