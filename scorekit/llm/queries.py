@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.llm import bpe, decontamination, jaccard_join, language_id, quality_ranking, quality_rules, samples, secrets, sharding, toxicity
+from scorekit.llm import bpe, decontamination, jaccard_join, language_id, quality_ranking, quality_rules, repeats, samples, secrets, sharding, toxicity
 from scorekit.sources.tables import read_table
 
 SHARDS = 24
@@ -113,3 +113,10 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingles of every document and the group of near duplicates that it belongs to."""
     return jaccard_join.link_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in passages which occurred before, and a digest of what remains."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
