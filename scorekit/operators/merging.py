@@ -16,44 +16,59 @@ import math
 import numpy as np
 import pandas as pd
 
-#: Below this cell count the exact test is used.
-EXACT_BELOW = 100
+#: Tables summed at a time, and the share of the sum below which a term ends it.
+TERMS, NEGLIGIBLE = 4096, 1e-17
 
 
 def _log_comb(n: int, k: np.ndarray) -> np.ndarray:
-    lg = np.vectorize(math.lgamma)
+    lg = np.vectorize(math.lgamma, otypes=[float])
     return math.lgamma(n + 1) - lg(k + 1) - lg(n - k + 1)
 
 
 def fisher_two_sided(a: int, b: int, c: int, d: int) -> float:
-    """Two-sided Fisher exact p-value of the table [[a, b], [c, d]]."""
+    """Two-sided Fisher exact p-value of the table [[a, b], [c, d]].
+
+    Tables with the same margins are most likely near their mean and ever less so
+    away from it.  Those no likelier than the observed one are two tails.  Each is
+    summed outward until its terms no longer count, so the cost follows the
+    standard deviation, not the counts.
+    """
     r1, r2, c1 = a + b, c + d, a + c
-    n = r1 + r2
     lo, hi = max(0, c1 - r2), min(r1, c1)
-    ks = np.arange(lo, hi + 1)
-    logp = _log_comb(r1, ks) + _log_comb(r2, c1 - ks) - math.lgamma(n + 1) + math.lgamma(c1 + 1) + math.lgamma(n - c1 + 1)
-    p = np.exp(logp - logp.max())
-    observed = p[a - lo]
-    total = p.sum()
-    return float(min(1.0, p[p <= observed * (1 + 1e-7)].sum() / total))
-
-
-def chi2_p(a: int, b: int, c: int, d: int) -> float:
-    """Pearson chi-square p-value (1 degree of freedom, no continuity correction)."""
-    n = a + b + c + d
-    den = (a + b) * (c + d) * (a + c) * (b + d)
-    if den == 0:
+    whole = float(_log_comb(r1 + r2, np.array([c1]))[0])
+
+    def log_p(k: np.ndarray) -> np.ndarray:
+        return _log_comb(r1, k) + _log_comb(r2, c1 - k) - whole
+
+    def tail(start: int, step: int) -> float:
+        total, k = 0.0, start
+        while lo <= k <= hi:
+            ks = np.arange(k, k + step * TERMS, step)
+            p = np.exp(log_p(ks[(ks >= lo) & (ks <= hi)]))
+            total += float(p.sum())
+            if p[-1] <= NEGLIGIBLE * total:
+                break
+            k += step * TERMS
+        return total
+
+    mode = min(hi, max(lo, (r1 + 1) * (c1 + 1) // (r1 + r2 + 2)))
+    most = float(log_p(np.array([a]))[0]) + 1e-7
+    if float(log_p(np.array([mode]))[0]) <= most:
         return 1.0
-    chi2 = n * (a * d - b * c) ** 2 / den
-    return math.erfc(math.sqrt(chi2 / 2))
+    side = 1 if a > mode else -1
+    # the nearest table beyond the mode that is no likelier than the observed one
+    near, far = mode, (lo if side > 0 else hi)
+    if float(log_p(np.array([far]))[0]) > most:
+        return min(1.0, tail(a, side))
+    while abs(far - near) > 1:
+        middle = (near + far) // 2
+        near, far = (near, middle) if float(log_p(np.array([middle]))[0]) <= most else (middle, far)
+    return min(1.0, tail(a, side) + tail(far, -side))
 
 
 def pair_p_value(n1: int, bad1: int, n2: int, bad2: int) -> float:
-    """p-value that two bins share one bad rate."""
-    a, b, c, d = int(bad1), int(n1 - bad1), int(bad2), int(n2 - bad2)
-    if min(a, b, c, d) < EXACT_BELOW:
-        return fisher_two_sided(a, b, c, d)
-    return chi2_p(a, b, c, d)
+    """p-value that two bins share one bad rate, by the exact test at every size."""
+    return fisher_two_sided(int(bad1), int(n1 - bad1), int(bad2), int(n2 - bad2))
 
 
 def _merge_into(bins: list[dict], i: int, j: int) -> None:

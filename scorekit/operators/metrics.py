@@ -52,8 +52,8 @@ def auc_ks(curve: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame:
     """n, bads, AUC (ties half) and one-sided KS = max(tpr - fpr), floored at 0."""
     both = (F.first("tot_pos") > 0) & (F.first("tot_neg") > 0)
     below_goods = F.col("cum_neg") - F.col("neg")
-    auc = F.try_divide(F.sum(F.col("pos") * (below_goods + 0.5 * F.col("neg"))),
-                       F.first("tot_pos") * F.first("tot_neg"))
+    auc = F.try_divide(F.sum(F.col("pos").cast("double") * (below_goods + 0.5 * F.col("neg"))),
+                       F.first("tot_pos").cast("double") * F.first("tot_neg").cast("double"))
     ks = F.max(F.try_divide(F.col("pos_ge"), F.col("tot_pos")) - F.try_divide(F.col("neg_ge"), F.col("tot_neg")))
     return curve.groupBy(*by).agg(
         F.first("tot_n").cast("long").alias("n"), F.first("tot_pos").cast("long").alias("bads"),
@@ -143,11 +143,19 @@ def lift_at(curve: DataFrame, fractions: Sequence[float], by: Sequence[str] = ("
 def weighted_tpr(curve: DataFrame, by: Sequence[str] = ("model_name",),
                  targets: Sequence[float] = (0.001, 0.005, 0.01),
                  weights: Sequence[float] = (0.4, 0.3, 0.3)) -> DataFrame:
-    """TPR at the ROC points nearest each target FPR (ties to the higher threshold), weighted."""
+    """TPR at the ROC points nearest each target FPR (ties to the higher threshold), weighted.
+
+    A group without bads or without goods has no ROC points; its row holds nulls.
+    """
     roc = roc_points(curve, by)
     aggs = [F.min_by("tpr", F.struct(F.abs(F.col("fpr") - F.lit(f)), -F.col("threshold"))).alias(f"_t{i}")
             for i, f in enumerate(targets)]
-    out = roc.groupBy(*by).agg(*aggs)
+    found = roc.groupBy(*by).agg(*aggs).withColumnsRenamed({c: f"_k{i}" for i, c in enumerate(by)})
+    groups = curve.select(*by).distinct()
+    same = F.lit(True)
+    for i, c in enumerate(by):
+        same &= groups[c].eqNullSafe(F.col(f"_k{i}"))
+    out = groups.join(found, same, "left")
     value = sum((F.col(f"_t{i}") * F.lit(w) for i, w in enumerate(weights)), F.lit(0.0))
     return out.select(*by, *[F.col(f"_t{i}").alias(f"tpr_{i}") for i in range(len(targets))], value.alias("value"))
 

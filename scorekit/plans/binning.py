@@ -31,11 +31,6 @@ MIN_SHARE = 0.05
 P_VALUE = 0.05
 #: Pre-binning of chi-merge: deciles with at least this many distinct values per bin.
 CHI_BLOCK = 10
-#: A feature with more levels than this share of rows keeps its top levels only ...
-LEVEL_SHARE_CAP = 0.005
-#: ... this many, the rest pooled as OTHER.
-TOP_LEVELS = 10
-OTHER = "__other__"
 
 _SUMMARY_SCHEMA = "feature string, pos int, p_value double"
 
@@ -125,26 +120,15 @@ _LEVEL_SCHEMA = "feature string, bin int, levels array<string>, n long, bad long
 
 def level_groups(df: DataFrame, features: Sequence[str], min_share: float = MIN_SHARE,
                  p_val: float = P_VALUE) -> DataFrame:
-    """Levels of each categorical feature grouped into bins by bad rate.
-
-    A feature with more levels than ``LEVEL_SHARE_CAP`` of the rows keeps its
-    ``TOP_LEVELS`` commonest levels and pools the rest as OTHER, which bounds
-    the per-feature merge.
-    """
+    """Levels of each categorical feature grouped into bins by bad rate; every level takes part by its own counts."""
     long = long_form(df, ["label"], list(features), value_name="level", cast="string")
     counts = long.groupBy("feature", "level").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("label") != 0, 1).otherwise(0)).alias("bad"))
-    per = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("levels"), F.sum("n").alias("rows"))
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("level")))
-    capped = counts.join(F.broadcast(per), "feature").withColumn("_r", rank)
-    pool = (F.col("levels") > F.col("rows") * LEVEL_SHARE_CAP) & (F.col("_r") > TOP_LEVELS)
-    capped = capped.withColumn("level", F.when(pool, F.lit(OTHER)).otherwise(F.col("level"))) \
-        .groupBy("feature", "level").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
     def group(pdf):
         return MG.group_levels(pdf, min_share, p_val)
 
-    return capped.groupBy("feature").applyInPandas(group, _LEVEL_SCHEMA)
+    return counts.groupBy("feature").applyInPandas(group, _LEVEL_SCHEMA)
 
 
 def bin_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +157,7 @@ class LevelBins:
     def bin_column(self, feature: str) -> Column:
         m = self.map[feature]
         levels = m["levels"]
-        fallback = levels.get("unknown", levels.get(OTHER, m["largest"]))
+        fallback = levels.get("unknown", m["largest"])
         x = F.col(feature).cast("string")
         keys = list(levels)
         lookup = F.map_from_arrays(F.lit(keys), F.lit([levels[k] for k in keys])) if keys else None
@@ -352,6 +336,7 @@ def woe_auto_report(spark: SparkSession, folder: str, out_path: str | None = Non
     from ``column_specs``.  Fits on the oversampled labelled rows, transforms
     the original applications keeping their id columns, writes
     ``iv`` (CSV with header) and ``woe`` (Parquet) and returns the IV ranking.
+    Features that can't be bucketed are last, with a null IV and the reason.
     """
     from scorekit.plans.splits import oversample
 
@@ -373,16 +358,18 @@ def woe_auto_report(spark: SparkSession, folder: str, out_path: str | None = Non
         if discrete:
             try:
                 table = W.bucket_woe(W.level_counts_for_woe(fit, f, "label", max_levels=max_levels), key="level")
-            except W.WoeError:
+            except W.WoeError as reason:
+                iv_rows.append((f, None, str(reason)))
                 continue
             rows = table.collect()
             manual = {t["level"]: float(t["woe"]) for t in rows}
             woe_cols[f] = override_woe(F.col(f).cast("string"), {str(k) if k is not None else None: v
                                                                  for k, v in manual.items()}, 0.0)
-            iv_rows.append((f, float(sum(t["iv_part"] for t in rows))))
+            iv_rows.append((f, float(sum(t["iv_part"] for t in rows)), None))
             continue
         found = _auto_edges(fit, f, specials)
         if found is None:
+            iv_rows.append((f, None, "no usable edges"))
             continue
         edges, sp = found
         counts = W.continuous_buckets(fit, f, "label", specials=sp, edges=edges)
@@ -391,10 +378,10 @@ def woe_auto_report(spark: SparkSession, folder: str, out_path: str | None = Non
         keys = list(lookup)
         m = F.map_from_arrays(F.lit(keys), F.lit([lookup[k] for k in keys]))
         woe_cols[f] = F.element_at(m, W.bucket_expr(F.col(f).cast("double"), edges, sp))
-        iv_rows.append((f, float(sum(t["iv_part"] for t in rows))))
+        iv_rows.append((f, float(sum(t["iv_part"] for t in rows)), None))
     fit.unpersist()
-    iv = spark.createDataFrame(iv_rows, "feature string, iv double")
-    iv = iv.withColumn("rank", F.row_number().over(Window.orderBy(F.col("iv").desc(), "feature")).cast("int"))
+    iv = spark.createDataFrame(iv_rows, "feature string, iv double, reason string")
+    iv = iv.withColumn("rank", F.row_number().over(Window.orderBy(F.col("iv").desc_nulls_last(), "feature")).cast("int"))
     iv.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/iv")
     apps.select(*ids, *[c.alias(f) for f, c in woe_cols.items()]).write.mode("overwrite").parquet(f"{out}/woe")
-    return spark.read.option("header", True).schema("feature string, iv double, rank int").csv(f"{out}/iv")
+    return spark.read.option("header", True).schema("feature string, iv double, reason string, rank int").csv(f"{out}/iv")

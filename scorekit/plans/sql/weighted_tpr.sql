@@ -26,6 +26,6 @@ WITH cur AS (
     (SELECT tpr FROM roc r2 WHERE r2.model_name = m.model_name ORDER BY abs(fpr - 0.001), t DESC LIMIT 1) AS tpr_001,
     (SELECT tpr FROM roc r2 WHERE r2.model_name = m.model_name ORDER BY abs(fpr - 0.005), t DESC LIMIT 1) AS tpr_005,
     (SELECT tpr FROM roc r2 WHERE r2.model_name = m.model_name ORDER BY abs(fpr - 0.01), t DESC LIMIT 1) AS tpr_01
-  FROM (SELECT DISTINCT model_name FROM roc) m
+  FROM (SELECT DISTINCT model_name FROM c2) m
 )
 SELECT model_name, tpr_001, tpr_005, tpr_01, 0.4 * tpr_001 + 0.3 * tpr_005 + 0.3 * tpr_01 AS value FROM pick

@@ -24,13 +24,20 @@ def test_fisher_matches_enumeration(table):
     assert abs(MG.fisher_two_sided(*table) - brute_fisher(*table)) < 1e-9
 
 
-def test_chi_square_uses_the_normal_tail():
-    # chi2 = 3.841458820694124 is the 95% point with one degree of freedom
-    a, b, c, d = 200, 800, 240, 760
+@pytest.mark.parametrize("table", [(200, 800, 240, 760), (240, 760, 200, 800), (900, 1100, 1200, 700), (500, 500, 500, 500)])
+def test_fisher_stays_exact_with_large_cells(table):
+    a, b, c, d = table
+    weigh = lambda k: math.comb(a + b, k) * math.comb(c + d, a + c - k)
+    whole = math.comb(a + b + c + d, a + c)
+    exact = sum(w for w in map(weigh, range(max(0, a - d), min(a + b, a + c) + 1)) if w <= weigh(a)) / whole
+    assert abs(MG.fisher_two_sided(*table) - exact) < 1e-8
+
+
+def test_fisher_of_millions_agrees_with_the_normal_tail():
+    a, b, c, d = 1_000_000, 9_000_000, 1_002_000, 8_998_000
     n = a + b + c + d
     chi2 = n * (a * d - b * c) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d))
-    assert abs(MG.chi2_p(a, b, c, d) - math.erfc(math.sqrt(chi2 / 2))) < 1e-15
-    assert abs(math.erfc(math.sqrt(3.841458820694124 / 2)) - 0.05) < 1e-9
+    assert abs(MG.fisher_two_sided(a, b, c, d) - math.erfc(math.sqrt(chi2 / 2))) < 1e-3
 
 
 def _impurity(pos, n):
