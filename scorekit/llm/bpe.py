@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from scorekit.llm.batches import add_columns
 
 #: Distinct words remembered by a worker process.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 NEVER = np.int32(2**31 - 1)
 #: Characters on which the patterns below and the library's agree: ASCII, and composed Latin letters.
 _LATIN = "a-zß-öø-ÿ"
