@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Bytes of text per batch; a longer text is a batch of its own.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 
 
 def pieces(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame
 from scorekit.llm.batches import add_columns
 
 #: Distinct words remembered by a worker process.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
+#: Words merged at a time; it bounds the working memory of a batch with many new words.
+TOGETHER = 10_000
 NEVER = np.int32(2**31 - 1)
 #: Characters on which the patterns below and the library's agree: ASCII, and composed Latin letters.
 _LATIN = "a-zß-öø-ÿ"
@@ -63,6 +65,7 @@ class FragmentEncoder:
         names = {i: t for t, i in {**ids, **self.special}.items()}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
         self.numbers = [str(i) for i in range(len(self.tokens))]
+        self.shared = list(range(len(self.tokens)))  # one object per id, whatever the number of words with it
         self.single = np.array([[ids[c], ids[c + end]] for c in letters], dtype=np.int64)
 
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -131,7 +134,7 @@ class FragmentEncoder:
         part = np.cumsum(cut) - 1
         tokens, parts = self.merge(self.single[data, last], part)
         count = np.bincount(word[cut][parts], minlength=len(raw))
-        ends, ids = np.cumsum(count).tolist(), tokens.tolist()
+        ends, ids = np.cumsum(count).tolist(), [self.shared[i] for i in tokens.tolist()]
         begin = 0
         for w, end in zip(new, ends):
             self.words[w] = tuple(ids[begin:end])
@@ -153,8 +156,9 @@ class FragmentEncoder:
         met = set(chain.from_iterable(rows))
         if len(self.words) + len(met) > REMEMBERED:
             self.words.clear()
-        if new := list(met - self.words.keys() - self.special.keys()):
-            self.learn(new)
+        new = list(met - self.words.keys() - self.special.keys())
+        for i in range(0, len(new), TOGETHER):
+            self.learn(new[i:i + TOGETHER])
         self.words.update({t: (i,) for t, i in self.special.items()})
         look = self.words.__getitem__
         return [list(chain.from_iterable(map(look, row))) for row in rows]
