@@ -18,20 +18,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.llm.batches import add_columns
+from scorekit.llm.batches import add_columns, pieces
 
 ORDER = 4
 BLANK = 32
 #: Most grams of a model, the rarest left out beyond; it bounds what is broadcast.
 MODEL_GRAMS = 2_000_000
-#: Training texts per language on which rejection is calibrated.
-CALIBRATION_TEXTS = 2_000
 #: Standard deviations of cross-entropy above the middle at which a text is rejected; texts mixing known languages stay well below.
 REJECT_AT = 20.0
 #: Standard deviation of the bits of one letter, by which short texts scatter.
@@ -76,25 +76,34 @@ def gram_codes(texts: list, table: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return grams[real], owner[3:][real], letters
 
 
+def _labelled(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """Texts that have a language (columns lang, text)."""
+    return docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+
+
 def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Occurrences of every 4-gram per language (columns lang, gram, n), over all rows with a language."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, at = np.unique(np.concatenate([g for g, _ in counts]), return_inverse=True)
+        return grams, np.bincount(at, np.concatenate([n for _, n in counts]), len(grams))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _letters()
-        sums: dict[str, list[np.ndarray]] = {}
-        for batch in batches:
-            for name, rows in batch.groupby("lang", sort=False):
-                for i in range(0, len(rows), 500):
-                    found, n = np.unique(gram_codes(rows["text"].iloc[i:i + 500].tolist(), table)[0], return_counts=True)
-                    if name in sums:
-                        both, at = np.unique(np.concatenate([sums[name][0], found]), return_inverse=True)
-                        sums[name] = [both, np.bincount(at, np.concatenate([sums[name][1], n]), len(both))]
-                    else:
-                        sums[name] = [found, n]
-        for name, (grams, n) in sums.items():
-            yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "n": n.astype(np.int64)})
-
-    rows = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for part in chain.from_iterable(pieces(b, 1) for b in batches):
+            texts: dict[str, list[str]] = {}
+            for name, t in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+                texts.setdefault(name, []).append(t)
+            for name, own in texts.items():
+                counts = found.setdefault(name, [])
+                counts.append(np.unique(gram_codes(own, table)[0], return_counts=True))
+                if len(counts) == 8:
+                    counts[:] = [summed(counts)]
+        for name, counts in found.items():
+            grams, n = summed(counts)
+            yield pa.RecordBatch.from_pydict({"lang": [name] * len(grams), "gram": grams.view(np.int64), "n": n.astype(np.int64)})
+
+    return _labelled(docs, text, lang).mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 class KneserNey:
@@ -187,22 +196,38 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit the models on all texts with a language; calibrate rejection on a bounded number of them."""
+    """Fit the models on all texts with a language, and calibrate rejection on the same texts."""
     grams = count_grams(docs, text, lang)
     model = LanguageModel.fit(grams.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).toPandas())
-    table = _letters()
-    for k, name in enumerate(model.languages):
-        sample = docs.filter((F.col(lang) == name) & F.col(text).isNotNull()).select(F.col(text).alias("t")).limit(CALIBRATION_TEXTS)
-        texts = [r["t"] for r in sample.toLocalIterator()]
-        entropy, letters = model.entropies(texts, table)
-        own = entropy[letters > 0, k]
-        if len(own):
-            # robust to the odd texts among them: the spread is that of the middle half
-            low, mid, high = np.quantile(own, [0.25, 0.5, 0.75])
-            model.usual[k], model.spread[k] = mid, max((high - low) / 1.349, 0.05)
+    if model.languages:
+        calibrate(model, _labelled(docs, text, lang))
     return model
 
 
+def calibrate(model: LanguageModel, docs: DataFrame) -> None:
+    """Set the usual cross-entropy of every language, and its spread, from texts (columns lang, text) in that language."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def make() -> Callable[[list], dict[str, object]]:
+        fitted, table = shared.value, _letters()
+
+        def compute(texts: list) -> dict[str, object]:
+            entropy, letters = fitted.entropies(texts, table)
+            return {"bits": list(entropy), "letters": letters}
+
+        return compute
+
+    place = F.array_position(F.array(*map(F.lit, model.languages)), F.col("lang")).cast("int") - 1
+    # robust to the odd texts among them: the spread is that of the middle half
+    quartiles = F.percentile_approx(F.get("bits", place), [0.25, 0.5, 0.75], 10_000)
+    scored = add_columns(docs, "text", "bits array<double>, letters long", make).filter("letters > 0")
+    for r in scored.groupBy("lang").agg(quartiles.alias("q")).filter("q is not null").collect():
+        k = model.languages.index(r["lang"])
+        low, model.usual[k], high = r["q"]
+        model.spread[k] = max((high - low) / 1.349, 0.05)
+    shared.unpersist()
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1), ``entropy`` (bits per character) and ``rejected``.
 
