@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +23,6 @@ def score_curve(scored: DataFrame, by: Sequence[str] = ("model_name",), score: s
                 label: str = "y", weight: str | None = None, bad: Column | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, n and their ascending running sums.
 
-    The per-score count table is persisted (memory, spilling to disk): the
-    ranking kernel reads it for its bucket bounds and again for the sums, and
-    persisting it means the scored rows are scanned once.
-
     Columns: by..., score, pos, neg, n, cum_pos, cum_neg, cum_n (score <= t),
     tot_pos, tot_neg, tot_n (group totals), and the "at or above" counts pos_ge, neg_ge, n_ge.
     With ``weight``, pos and neg are weight sums.  ``bad`` overrides the
@@ -40,8 +35,8 @@ def score_curve(scored: DataFrame, by: Sequence[str] = ("model_name",), score: s
         F.sum(F.when(is_bad, w).otherwise(0)).alias("pos"),
         F.sum(F.when(is_bad, 0).otherwise(w)).alias("neg"),
         F.count(F.lit(1)).alias("n"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, _ = running_totals(counts, by, ["score"], ["pos", "neg", "n"])
+    )
+    rows = running_totals(counts, by, ["score"], ["pos", "neg", "n"])
     return (rows
             .withColumn("pos_ge", F.col("tot_pos") - F.col("cum_pos") + F.col("pos"))
             .withColumn("neg_ge", F.col("tot_neg") - F.col("cum_neg") + F.col("neg"))

@@ -156,7 +156,7 @@ def cume_rank(df: DataFrame, by: Sequence[str], value: str, counts: Sequence[str
     """
     per = df.groupBy(*by, value).agg(*[F.sum(c).alias(c) for c in counts])
     first = counts[0]
-    rows, _ = running_totals(per, by, [value], [first])
+    rows = running_totals(per, by, [value], [first])
     return rows.withColumn("cume", F.col(f"cum_{first}") / F.col(f"tot_{first}")).drop(
         f"cum_{first}", f"tot_{first}")
 

@@ -2,189 +2,91 @@
 
 A plain ``Window.partitionBy(group).orderBy(key)`` puts every row of a group in
 one task, which does not survive a group holding a third of the table.  The
-kernel here instead:
-
-1. takes approximate quantiles of the key per group (one partial aggregation);
-2. gives every row a bucket: keys strictly between two boundaries share an even
-   bucket, keys equal to a boundary get an odd bucket of their own, and such a
-   hot tie group is split again by quantiles of a secondary key;
-3. sums each bucket (a small table), turns those sums into offsets, and
-4. runs the window inside each bucket only, adding the bucket's offset.
-
-Buckets are contiguous in the (key, secondary key) order, so the result equals a
-single global window while the work spreads over ``groups x buckets`` tasks.
-The boundary and offset tables have one row per group and bucket; they are
-broadcast only after the number of groups has been checked.
+kernel here instead sorts all groups at once by range, so that a large group
+spans several partitions.  Sums run within each partition, and every group gets
+the sums of its earlier partitions added.  The sorted rows are checkpointed
+first: ranges drawn anew could differ.
+
+Those earlier sums are a table with one row per group and partition.  It is
+joined by both, which is never one hot key, so the plan is the same at any size
+and for any number of groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.session import checkpoint_root
 
-#: Buckets per group.  More buckets mean more, smaller window tasks.
-DEFAULT_BUCKETS = 64
-#: Beyond this many groups the small tables are joined by shuffle, not broadcast.
-BROADCAST_GROUP_LIMIT = 2000
-_ACCURACY = 10000
 
+def _sorted_rows(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows in order of group and ``order``, with their partition (_part) and place in it (_at)."""
+    checkpoint_root(df.sparkSession)
+    keys = list(dict.fromkeys([*by, *order]))
+    return (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+            .withColumns({"_part": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(2**33 - 1)}))
 
-def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return df, list(by)
-    return df.withColumn("_grp", F.lit(0)), ["_grp"]
 
+def _with_earlier(rows: DataFrame, by: Sequence[str], sums: dict[str, Column], first: bool = False) -> DataFrame:
+    """Add to sorted rows, per name in ``sums``: its sum over the group's earlier partitions (_o_<name>) and over the group (tot_<name>).
 
-def _small(df: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """Materialise a small table on the driver if it has at most ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df, False
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, df.schema), True
+    With ``first``, _first is the place where the group starts in the partition.
+    """
+    groups = {f"_g{i}": F.col(c) for i, c in enumerate(by)}
+    places = [F.min("_at").alias("_first")] if first else []
+    pieces = rows.groupBy(F.col("_part").alias("_p"), *[c.alias(g) for g, c in groups.items()]).agg(
+        *[c.alias(f"_s_{n}") for n, c in sums.items()], *places)
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(
+        "_p", *groups, *(["_first"] if first else []),
+        *[F.coalesce(F.sum(f"_s_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums],
+        *[F.sum(f"_s_{n}").over(whole).alias(f"tot_{n}") for n in sums])
+    same = F.col("_part") == F.col("_p")
+    for g, c in groups.items():
+        same &= c.eqNullSafe(F.col(g))
+    return rows.join(pieces, same).drop("_p", *groups)
 
 
-def _join_small(big: DataFrame, small: DataFrame, on: list[str], is_small: bool) -> DataFrame:
-    return big.join(F.broadcast(small) if is_small else small, on)
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Add inclusive running sums ``cum_<c>`` and group totals ``tot_<c>`` of the columns ``sums``.
 
+    ``order`` must be unique within a ``by`` group (collapse ties first, or end
+    it with a row id).
+    """
+    rows = _sorted_rows(df, by, order)
+    inside = Window.partitionBy("_part", *by).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({f"_c_{c}": F.sum(c).over(inside) for c in sums})
+    return _with_earlier(rows, by, {c: F.sum(c) for c in sums}).select(
+        *df.columns, *[(F.col(f"_o_{c}") + F.col(f"_c_{c}")).alias(f"cum_{c}") for c in sums], *[f"tot_{c}" for c in sums])
 
-def running_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    sums: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    split: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Inclusive running sums of ``sums`` within each ``by`` group, in ``order``.
 
-    ``order`` must be unique within a group (collapse ties first, or end it with
-    a row id).  Its first column must be numeric.  ``split`` names a numeric
-    column used to split rows that share a hot first-order value; it should be
-    the last column of ``order``.
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "position", size: str | None = None) -> DataFrame:
+    """Add the 0-based position of each row within its ``by`` group, in ``order``; ``size`` names a column for the group's rows.
 
-    Returns ``(rows, totals)``: the rows with ``cum_<c>`` added, and one row per
-    group with ``tot_<c>``.
-    """
-    df, grp = _with_group(df, by)
-    key = order[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    aggs = [F.array_distinct(F.percentile_approx(F.col(key).cast("double"), probs, _ACCURACY)).alias("_kb")]
-    if split:
-        aggs.append(F.array_distinct(
-            F.percentile_approx(F.col(split).cast("double"), probs, _ACCURACY)).alias("_sb"))
-    bounds, bounds_small = _small(df.groupBy(*grp).agg(*aggs), BROADCAST_GROUP_LIMIT)
-
-    x = F.col(key).cast("double")
-    below = F.size(F.filter(F.col("_kb"), lambda b: b < x))
-    hot = F.array_contains(F.col("_kb"), x)
-    bucket = below * 2 + F.when(hot, 1).otherwise(0)
-    if split:
-        s = F.col(split).cast("double")
-        sub = F.when(hot, F.size(F.filter(F.col("_sb"), lambda b: b < s))).otherwise(0)
-    else:
-        sub = F.lit(0)
-    tagged = (_join_small(df, bounds, grp, bounds_small)
-              .withColumn("_bk", bucket).withColumn("_sub", sub)
-              .drop("_kb", "_sb"))
-
-    per_bucket = tagged.groupBy(*grp, "_bk", "_sub").agg(
-        *[F.sum(c).alias(f"_b_{c}") for c in sums])
-    before = Window.partitionBy(*grp).orderBy("_bk", "_sub").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*grp)
-    offsets = per_bucket.select(
-        *grp, "_bk", "_sub",
-        *[F.coalesce(F.sum(f"_b_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums],
-        *[F.sum(f"_b_{c}").over(whole).alias(f"tot_{c}") for c in sums],
-    )
-    inside = Window.partitionBy(*grp, "_bk", "_sub").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = _join_small(tagged, offsets, grp + ["_bk", "_sub"], bounds_small)
-    out = out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in sums],
-        *[F.col(f"tot_{c}") for c in sums],
-    )
-    totals = per_bucket.groupBy(*grp).agg(*[F.sum(f"_b_{c}").alias(f"tot_{c}") for c in sums])
-    if not by:
-        out = out.drop("_grp")
-        totals = totals.drop("_grp")
-    return out, totals
-
-
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
-    """Add the 0-based position of each row within its ``by`` group, in ``order``.
-
-    The rows are sorted once over all groups by range, so a large group spans
-    several partitions.  A row's place in its partition, less the place where its
-    group starts there, plus the group's rows in earlier partitions, is its
-    position.  The sorted rows are checkpointed first: ranges drawn anew could
-    differ.  The groups' places in partitions are joined by (group, partition),
-    which is never one hot key.
+    A row's place in its partition, less the place where its group starts there,
+    plus the group's rows in earlier partitions, is its position.
     """
-    checkpoint_root(df.sparkSession)
-    keys = list(dict.fromkeys([*by, *order]))
-    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
-              .withColumns({"_part": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(2**33 - 1)}))
-    groups = {f"_g{i}": F.col(c) for i, c in enumerate(by)}
-    pieces = placed.groupBy("_part", *[c.alias(g) for g, c in groups.items()]).agg(
-        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).withColumnRenamed("_part", "_p")
-    same = F.col("_part") == F.col("_p")
-    for g, c in groups.items():
-        same &= c.eqNullSafe(F.col(g))
-    return placed.join(pieces, same).select(
-        *df.columns, (F.col("_before") + F.col("_at") - F.col("_first")).cast("long").alias(name))
+    placed = _with_earlier(_sorted_rows(df, by, order), by, {"rows": F.count(F.lit(1))}, first=True)
+    return placed.select(
+        *df.columns, (F.col("_o_rows") + F.col("_at") - F.col("_first")).cast("long").alias(name),
+        *([F.col("tot_rows").cast("long").alias(size)] if size else []))
 
 
-def ordinal_positions(
-    df: DataFrame, by: Sequence[str], key: str, tiebreak: str,
-    buckets: int = DEFAULT_BUCKETS, name: str = "position",
-) -> DataFrame:
+def ordinal_positions(df: DataFrame, by: Sequence[str], key: str, tiebreak: str, name: str = "position") -> DataFrame:
     """0-based position of each row in (key, tiebreak) order within its group.
 
     ``tiebreak`` must make rows unique within a group.  Adds ``name`` and
     ``group_rows`` (the group's row count).
     """
-    rows, _ = running_totals(df.withColumn("_one", F.lit(1)), by, [key, tiebreak], ["_one"],
-                             buckets=buckets, split=tiebreak)
-    return (rows.withColumn(name, (F.col("cum__one") - 1).cast("long"))
-            .withColumn("group_rows", F.col("tot__one").cast("long"))
-            .drop("_one", "cum__one", "tot__one"))
-
-
-def value_counts_cumulative(df: DataFrame, by: Sequence[str], value: str,
-                            buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Distinct values per group with their count ``_c`` and cumulative count.
-
-    Returns ``(rows, stats)``: rows hold (by, value, _c, cum__c); stats hold one
-    row per group with ``n`` (values) and ``d`` (distinct values).  The
-    distinct-value table is persisted (memory, spilling to disk) because the
-    kernel and the quantile targets read it several times; the input rows are
-    then scanned once.
-    """
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_d", F.lit(1)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    rows, totals = running_totals(counts, by, [value], ["_c", "_d"], buckets=buckets)
-    stats = totals.select(*by, F.col("tot__c").alias("n"), F.col("tot__d").alias("d"))
-    return rows.drop("_d", "cum__d", "tot__d", "tot__c"), stats
-
-
-def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    probs: Sequence[float] | Callable[[], Column],
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+    return number_rows(df, by, [key, tiebreak], name, "group_rows")
+
+
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float] | Callable[[], Column]) -> DataFrame:
     """Exact linear-interpolation quantiles (the common "type 7" definition).
 
     ``df`` must hold only the values to use (no nulls or NaN).  ``probs`` is a
@@ -193,36 +95,25 @@ def exact_quantiles(
     so the probabilities may depend on the group.
 
     Returns one row per group and probability: (by..., qi, q, n, d, quantile).
-    Memory per task is bounded: only distinct values and their counts move.
+    Only distinct values and their counts move.  Each finds by its running count
+    which quantiles it takes part in.
     """
-    work, grp = _with_group(df.select(*by, value), by)
-    rows, stats = value_counts_cumulative(work, grp, value, buckets)
-    if callable(probs):
-        parr = probs()
-    else:
-        parr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = stats.select(*grp, "n", "d", F.posexplode(parr).alias("qi", "q"))
-    h = (F.col("n") - 1) * F.col("q")
-    targets = targets.select(
-        *grp, "n", "d", "qi", "q",
-        F.floor(h).cast("long").alias("_j"),
-        (h - F.floor(h)).alias("_frac"),
-    ).withColumn("_j2", F.least(F.col("_j") + 1, F.col("n") - 1))
-    targets, small = _small(targets, BROADCAST_GROUP_LIMIT * 16)
-    lt = F.col("cum__c") - F.col("_c")
-    at_j = (lt <= F.col("_j")) & (F.col("_j") < F.col("cum__c"))
-    at_j2 = (lt <= F.col("_j2")) & (F.col("_j2") < F.col("cum__c"))
-    tj = F.broadcast(targets) if small else targets
-    joined = rows.join(tj, grp).filter(at_j | at_j2)
-    out = joined.groupBy(*grp, "qi", "q", "n", "d", "_frac").agg(
-        F.max(F.when(at_j, F.col(value))).alias("_lo"),
-        F.max(F.when(at_j2, F.col(value))).alias("_hi"),
-    )
-    out = out.select(
-        *grp, "qi", "q", "n", "d",
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_d", F.lit(1))
+    rows = running_totals(counts, by, [value], ["_c", "_d"]).withColumnsRenamed({"tot__c": "n", "tot__d": "d"})
+    wanted = probs() if callable(probs) else F.array(*[F.lit(float(p)) for p in probs])
+
+    def target(q: Column, i: Column) -> Column:
+        h = (F.col("n") - 1) * q
+        low = F.floor(h).cast("long")
+        high = F.least(low + 1, F.col("n") - 1)
+        holds = lambda at: (F.col("cum__c") - F.col("_c") <= at) & (at < F.col("cum__c"))
+        return F.struct(i.alias("qi"), q.alias("q"), (h - F.floor(h)).alias("frac"), holds(low).alias("low"), holds(high).alias("high"))
+
+    hits = F.filter(F.transform(wanted, target), lambda t: t["low"] | t["high"])
+    found = rows.select(*by, value, "n", "d", F.explode(hits).alias("_t")).groupBy(
+        *by, F.col("_t.qi").alias("qi"), F.col("_t.q").alias("q"), "n", "d", F.col("_t.frac").alias("_frac")).agg(
+        F.max(F.when(F.col("_t.low"), F.col(value))).alias("_lo"), F.max(F.when(F.col("_t.high"), F.col(value))).alias("_hi"))
+    return found.select(
+        *by, "qi", "q", "n", "d",
         F.when((F.col("_frac") == 0) | (F.col("_hi") == F.col("_lo")), F.col("_lo"))
-        .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("quantile"),
-    )
-    if not by:
-        out = out.drop("_grp")
-    return out
+        .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("quantile"))

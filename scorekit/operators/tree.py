@@ -60,7 +60,7 @@ def tree_cuts(values: DataFrame, max_depth: int = 3, min_samples_leaf: float = 0
     cuts: dict[str, list[float]] = {f: [] for f in totals}
     for _ in range(max_depth):
         nodes = counts.withColumn("node", _node_of(F.col("value"), cuts))
-        rows, _ = running_totals(nodes, ["feature", "node"], ["value"], ["n", "pos"])
+        rows = running_totals(nodes, ["feature", "node"], ["value"], ["n", "pos"])
         left_n, left_pos = F.col("cum_n"), F.col("cum_pos")
         right_n, right_pos = F.col("tot_n") - left_n, F.col("tot_pos") - left_pos
         tot = F.col("tot_n")

@@ -25,7 +25,7 @@ def _values(spark, seed, hot_share=0.35):
 def test_exact_quantiles_match_numpy(spark, seed):
     df, g, v = _values(spark, seed)
     probs = [0.0, 0.05, 0.25, 0.5, 0.9, 1.0]
-    got = {(r["g"], r["qi"]): r["quantile"] for r in exact_quantiles(df, ["g"], "value", probs, buckets=8).collect()}
+    got = {(r["g"], r["qi"]): r["quantile"] for r in exact_quantiles(df, ["g"], "value", probs).collect()}
     for grp in range(3):
         want = np.percentile(v[g == grp], [p * 100 for p in probs])
         for i, w in enumerate(want):
@@ -34,8 +34,8 @@ def test_exact_quantiles_match_numpy(spark, seed):
 
 def test_positions_do_not_depend_on_partitioning(spark):
     df, _, _ = _values(spark, 3)
-    a = {r["id"]: r["position"] for r in ordinal_positions(df, ["g"], "value", "id", buckets=8).collect()}
-    b = {r["id"]: r["position"] for r in ordinal_positions(df.repartition(7), ["g"], "value", "id", buckets=4).collect()}
+    a = {r["id"]: r["position"] for r in ordinal_positions(df, ["g"], "value", "id").collect()}
+    b = {r["id"]: r["position"] for r in ordinal_positions(df.repartition(7), ["g"], "value", "id").collect()}
     assert a == b
     pdf = df.toPandas().sort_values(["g", "value", "id"])
     pdf["want"] = pdf.groupby("g").cumcount()
