@@ -9,8 +9,10 @@ only from a minimum number of words.
 
 Built-in functions only.  Texts are read once: the histograms of all documents
 are checkpointed, summed into one reference per language, and compared with it.
-A null text has no words.  Documents without a language, or in one too rare for a
-reference of its own, are compared with the characters of all documents.
+Every language has a reference of its characters; one of words needs a list of
+common words.  A null text has no words.  Documents without a language, or in one
+too rare for a reference of its own, are compared with the characters of all
+documents.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.llm.columns import let, words
+from scorekit.operators.levels import join_lookup
 from scorekit.session import checkpoint_root
 
 SYMBOLS = r"[#*$%&|<>]+"
@@ -101,17 +104,22 @@ def common_word_counts(found: Column, lang: Column, common: dict[str, list[str]]
     return let(F.concat(F.lit(" "), F.array_join(kept, "  "), F.lit(" ")), by_language)
 
 
-def language_references(histograms: DataFrame, lang: str, common: dict[str, list[str]]) -> DataFrame:
-    """Summed histograms per language, and over all documents under the language null."""
-    total = lambda name, size: F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)])
-    sums = histograms.groupBy(F.when(F.col(lang).isin(list(common)), F.col(lang)).alias("language")).agg(
-        F.sum("n_words").alias("n"), total("_classes", len(CLASSES) + 2).alias("c"),
-        total("_common", 1 + max(map(len, common.values()))).alias("w")).collect()
-    share = lambda x: [v / max(1.0, sum(x)) for v in x]
-    rows = [(None, share([sum(x) for x in zip(*[r["c"] for r in sums])]), None)] if sums else []
-    rows += [(r["language"], share(r["c"]), share(r["w"][:1 + len(common[r["language"]])]))
-             for r in sums if r["language"] is not None and r["n"] >= LEAST_REFERENCE_WORDS]
-    return histograms.sparkSession.createDataFrame(rows, "language string, class_shares array<double>, word_shares array<double>")
+def language_references(histograms: DataFrame, lang: str, common: dict[str, list[str]]) -> tuple[DataFrame, list[float]]:
+    """Shares of classes and common words in every language with enough words, and the shares of classes over all documents."""
+    def total(name: str, size: int) -> Column:
+        return F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)])
+
+    def shares(counts: Column) -> Column:
+        return let(F.aggregate(counts, F.lit(0.0), lambda a, b: a + b), lambda t: F.transform(counts, lambda n: n / F.greatest(t, F.lit(1.0))))
+
+    # a language has as many counts of common words as it has common words, and one for the others
+    own = F.max(F.when(F.col("_common").isNotNull(), F.size("_common")))
+    sums = histograms.groupBy(F.col(lang).alias("_language")).agg(
+        F.sum("n_words").alias("n"), total("_classes", len(CLASSES) + 2).alias("c"), total("_common", 1 + max(map(len, common.values()))).alias("w"), own.alias("k")).checkpoint()
+    every = sums.agg(shares(total("c", len(CLASSES) + 2)).alias("c")).first()["c"]
+    return sums.filter(F.col("_language").isNotNull() & (F.col("n") >= LEAST_REFERENCE_WORDS)).select(
+        "_language", shares(F.col("c")).alias("_class_shares"),
+        F.when(F.col("k").isNotNull(), shares(F.slice("w", F.lit(1), F.col("k")))).alias("_word_shares")), every
 
 
 def quality_signals(docs: DataFrame, text: str = "text", lang: str = "lang", common: dict[str, list[str]] | None = None) -> DataFrame:
@@ -139,12 +147,12 @@ def quality_signals(docs: DataFrame, text: str = "text", lang: str = "lang", com
     counts = docs.withColumn("_m", let(words(body), measured)).select(
         *others, "_m.n_words", "_m.chars.word_chars", "_m.chars.n_symbols", "_m.n_dup_lines", "_m.n_repeat_words",
         F.col("_m.chars.classes").alias("_classes"), F.col("_m.common").alias("_common")).checkpoint()
-    references = language_references(counts, lang, common)
-    known = [r["language"] for r in references.select("language").collect() if r["language"] is not None]
-    joined = counts.join(F.broadcast(references), F.when(F.col(lang).isin(known), F.col(lang)).eqNullSafe(F.col("language")), "left")
+    references, every = language_references(counts, lang, common)
+    joined = join_lookup(counts, references, F.col(lang) == F.col("_language"))
+    shares = F.coalesce("_class_shares", F.array(*map(F.lit, every)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = (F.coalesce(F.col("class_distance"), F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
         F.coalesce(F.col("word_distance"), F.lit(0.0)) <= MOST_WORD_DISTANCE)
-    return (joined.withColumn("class_distance", js_distance(F.col("_classes"), F.col("class_shares")))
-            .withColumn("word_distance", F.when(F.col("n_words") >= LEAST_WORDS_COMMON, js_distance(F.col("_common"), F.col("word_shares"))))
+    return (joined.withColumn("class_distance", js_distance(F.col("_classes"), shares))
+            .withColumn("word_distance", F.when(F.col("n_words") >= LEAST_WORDS_COMMON, js_distance(F.col("_common"), F.col("_word_shares"))))
             .withColumn("base_failed", failed).withColumn("kept", ~failed & near).select(*others, *names))
