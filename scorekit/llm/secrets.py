@@ -2,8 +2,8 @@
 
 Known shapes are assignments (``password = ...``), access keys and long
 hexadecimal runs.  Besides, every long token is tested for randomness.  Its
-encoding (hexadecimal, base 32 or base 64) is inferred from its characters, and
-three statistics are computed over its positions in that alphabet:
+encoding (hexadecimal, base 32, digits with letters of one case or of both, or
+base 64) is inferred from its characters, and three statistics are computed over its positions in that alphabet:
 
 * chi-squared distance of the character counts from a uniform alphabet,
 * number of runs of one character class (lower case, upper case, digit),
@@ -22,6 +22,9 @@ equal results; other columns are passed through.
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +39,23 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 #: Order of kinds among spans with the same start.
 KINDS = ("assign", "access", "hex", "random")
 
-#: Alphabets in the order of their digits, by encoding.
+#: Alphabets in the order of their digits, by encoding, the narrowest first.
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "upper36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "lower36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Encodings with the whole alphabet in one case.
+ONE_CASE = ("base32", "upper36", "lower36")
 #: Chance that two letters of a natural text are equal, and that neighbours differ in class.
 TEXT_REPEAT, TEXT_CHANGE = 0.065, 0.2
 #: Chance that a letter of a natural text is one of a to f.
 TEXT_HEX = 0.3
+#: About how many in a hundred letters of western European texts are a, b, c, ...
+TEXT_LETTERS = (8.5, 1.6, 3.2, 4.5, 14.0, 1.4, 1.9, 3.0, 6.8, 0.4, 0.6, 4.5, 2.8, 7.6, 6.2, 1.9, 0.6, 6.7, 7.4, 6.8, 4.1, 1.2, 1.1, 0.3, 0.8, 0.5)
 #: Standard deviations that each statistic may lie from its mean under randomness.
 RANDOM_BAND = 3.5
 #: First lengths of the bands within which false discoveries are controlled.
@@ -83,7 +93,20 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, least: i
 def encoding(token: Column) -> Column:
     """The narrowest alphabet holding every character of ``token``; URL-safe base 64 counts as base 64."""
     return (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex")
-            .when(token.rlike("^[A-Z2-7]+$"), "base32").otherwise("base64"))
+            .when(token.rlike("^[A-Z2-7]+$"), "base32").when(token.rlike("^[A-Z0-9]+$"), "upper36")
+            .when(token.rlike("^[a-z0-9]+$"), "lower36").when(token.rlike("^[A-Za-z0-9]+$"), "base62").otherwise("base64"))
+
+
+def class_change(letters: str) -> float:
+    """Chance that two random characters of an alphabet differ in class."""
+    kinds = Counter("u" if c.isupper() else "l" if c.islower() else "d" if c.isdigit() else "s" for c in letters)
+    return 1 - sum((n / len(letters)) ** 2 for n in kinds.values())
+
+
+def letter_odds(letters: str) -> list[float]:
+    """Per character of an alphabet, the log of how much likelier it is among random letters than in a text; 0 for digits."""
+    even = sum(TEXT_LETTERS) / len(TEXT_LETTERS)
+    return [log(even / TEXT_LETTERS[ord(c.lower()) - ord("a")]) if c.isalpha() else 0.0 for c in letters]
 
 
 def randomness(token: Column) -> Column:
@@ -92,17 +115,23 @@ def randomness(token: Column) -> Column:
     The first three are standard scores under randomness.  ``evidence`` is half
     the squared joint score against natural text (0 where the token looks
     natural), so that exp(-evidence) bounds the chance of such a natural token.
+    Keys with letters of one case change class less often.  Their evidence is the
+    log-likelihood ratio of their letters and changes, which the same bound holds for.
     """
     def scores(enc: Column) -> Column:
-        alphabet, size = F.lit(None).cast("string"), F.lit(None).cast("double")
+        alphabet, size, change = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("double")
         for name, letters in ALPHABETS.items():
             alphabet = F.when(enc == name, letters).otherwise(alphabet)
             size = F.when(enc == name, float(len(letters))).otherwise(size)
+            change = F.when(enc == name, class_change(letters)).otherwise(change)
+        odds = F.lit(None).cast("array<double>")
+        for name in ONE_CASE:
+            odds = F.when(enc == name, F.array(*map(F.lit, letter_odds(ALPHABETS[name])))).otherwise(odds)
         plain = F.translate(F.when(enc == "hex", F.lower(token)).otherwise(token), "-_", "+/")
         digits = let(F.struct(plain.alias("t"), alphabet.alias("a")),
                      lambda s: F.transform(F.split(s["t"], ""), lambda c: F.instr(s["a"], c).cast("double") - 1))
         classes = F.split(F.translate(token, ALPHABETS["base64"] + "-_", "u" * 26 + "l" * 26 + "d" * 10 + "ssss"), "")
-        return let(F.struct(digits.alias("x"), classes.alias("c"), size.alias("k")), measured)
+        return let(F.struct(digits.alias("x"), classes.alias("c"), size.alias("k"), change.alias("change"), odds.alias("odds")), measured)
 
     def measured(s: Column) -> Column:
         x, c, k = s["x"], s["c"], s["k"]
@@ -114,14 +143,14 @@ def randomness(token: Column) -> Column:
         changes = F.aggregate(
             F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: (a != b).cast("double")),
             F.lit(0.0), lambda a, b: a + b)
-        sums = F.struct(n.alias("n"), k.alias("k"), F.size(F.filter(c, lambda a: a != "d")).alias("letters"), squares.alias("squares"), changes.alias("changes"),
+        rare = F.when(s["odds"].isNotNull(), F.aggregate(x, F.lit(0.0), lambda a, d: a + F.get(s["odds"], d.cast("int"))))
+        sums = F.struct(n.alias("n"), k.alias("k"), s["change"].alias("change"), rare.alias("rare"), F.size(F.filter(c, lambda a: a != "d")).alias("letters"), squares.alias("squares"), changes.alias("changes"),
                         F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b).alias("serial"))
         return let(sums, judged)
 
     def judged(s: Column) -> Column:
-        n, k = s["n"], s["k"]
+        n, k, change = s["n"], s["k"], s["change"]
         uniform = (s["squares"] * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))
-        change = F.when(k == 16, 2 * (10 / 16) * (6 / 16)).when(k == 32, 2 * (26 / 32) * (6 / 32)).otherwise(0.643)
         runs = (s["changes"] - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change))
         serial = s["serial"] / ((k * k - 1) / 12) / F.sqrt(n - 1)
         equal_pairs, natural = (s["squares"] - n) / 2, n * (n - 1) / 2 * TEXT_REPEAT
@@ -129,9 +158,11 @@ def randomness(token: Column) -> Column:
         repeats = F.when(k == 16, 0.0).otherwise((natural - equal_pairs) / F.sqrt(natural * 1.5))
         mixed = (s["changes"] - (n - 1) * TEXT_CHANGE) / F.sqrt((n - 1) * TEXT_CHANGE * (1 - TEXT_CHANGE))
         joint = F.greatest((repeats + mixed) / F.when(k == 16, 1.0).otherwise(2.0 ** 0.5), F.lit(0.0))
-        return F.struct(uniform.alias("uniform"), runs.alias("runs"), serial.alias("serial"),
-                        (joint * joint / 2 + F.when((k == 16) & (joint > 0), -s["letters"] * F.log(F.lit(TEXT_HEX)))
-                         .otherwise(0.0)).alias("evidence"))
+        ratio = (s["rare"] + s["changes"] * F.log(change / TEXT_CHANGE)
+                 + (n - 1 - s["changes"]) * F.log((1 - change) / (1 - TEXT_CHANGE)))
+        evidence = F.when(s["rare"].isNotNull(), F.greatest(ratio, F.lit(0.0))).otherwise(
+            joint * joint / 2 + F.when((k == 16) & (joint > 0), -s["letters"] * F.log(F.lit(TEXT_HEX))).otherwise(0.0))
+        return F.struct(uniform.alias("uniform"), runs.alias("runs"), serial.alias("serial"), evidence.alias("evidence"))
 
     return let(encoding(token), scores)
 
