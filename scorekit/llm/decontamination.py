@@ -56,6 +56,8 @@ class Windows:
                 owners.append(k)
         self.rows = np.array(rows, dtype=np.int32).reshape(-1, size)
         self.owners = np.array(owners, dtype=np.int64)
+        numbers: dict[str, int] = {}
+        self.numbers = np.array([numbers.setdefault(i, len(numbers)) for i in self.items], dtype=np.int64)
         self.sizes = (self.rows >= 0).sum(axis=1)
 
 
@@ -113,9 +115,12 @@ def _look_up(windows: Windows, size: int, slack: int) -> Callable[[list], dict[s
         found = [text_words(t) for t in texts]
         index = Postings(found, windows.terms, size + slack)
         spans: list[list[dict]] = [[] for _ in texts]
-        for window, start in matches(index, windows, slack):
+        # all matches of an item, also those of rows that share its id, must be in order of their starts to be merged
+        if parts := list(matches(index, windows, slack)):
+            window, start = (np.concatenate(x) for x in zip(*parts))
             doc = np.searchsorted(index.firsts, start, side="right") - 1
-            order = np.lexsort((start, windows.owners[window], doc))
+            item = windows.numbers[windows.owners[window]]
+            order = np.lexsort((start, item, doc))
             for d, k, s, n in zip(*(x[order].tolist() for x in (doc, windows.owners[window], start - index.firsts[doc], windows.sizes[window]))):
                 last = spans[d][-1] if spans[d] else None
                 if last and last["item_id"] == windows.items[k] and s <= last["end"]:
@@ -137,6 +142,17 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tupl
         yield [(r["i"], r["t"]) for r in items.filter(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == b).collect()]
 
 
+def _merged(found: Column) -> Column:
+    """Matches in order of item and start, overlapping ones of one item as one."""
+    def step(done: Column, m: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["item_id"].alias("item_id"), last["start"].alias("start"), F.greatest(last["end"], m["end"]).alias("end"))
+        return F.when((last["item_id"] == m["item_id"]) & (m["start"] <= last["end"]),
+                      F.array_append(F.slice(done, F.lit(1), F.size(done) - 1), longer)).otherwise(F.array_append(done, m))
+
+    return F.aggregate(F.sort_array(found), F.array().cast(_MATCH), step)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, slack: int = 0,
                   text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Add ``n_words`` and ``matches``: array<struct<item_id, start, end>> in word positions.
@@ -152,7 +168,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, slack:
         shared = docs.sparkSession.sparkContext.broadcast(items)
         out = add_columns(out, text, f"n_words long, _found {_MATCH}",
                           lambda shared=shared: _look_up(Windows(shared.value, size), size, slack))
-        out = out.withColumn("matches", F.concat("matches", "_found")).drop("_found")
+        both = F.concat("matches", "_found")
+        out = out.withColumn("matches", _merged(both) if k else both).drop("_found")
     return out
 
 
