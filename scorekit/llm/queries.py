@@ -13,11 +13,12 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.llm import bpe, decontamination, jaccard_join, language_id, quality_ranking, quality_rules, repeats, samples, secrets, sharding, toxicity
+from scorekit.llm import bpe, decontamination, divergence, jaccard_join, language_id, packing, phrases, quality_ranking, quality_rules, repeats, samples, secrets, sharding, toxicity
 from scorekit.sources.tables import read_table
 
 SHARDS = 24
 TOKENIZER = "word_bpe_49k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _remainder(divisor: int) -> Column:
@@ -120,3 +121,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return packing.pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset", "loss_tokens")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of every language, and the terms that each source overuses."""
+    return divergence.audit_sources(read_table(spark, folder, "documents", ["text", "lang", "source"]))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The word phrases of every language that hold together best."""
+    return phrases.find_collocations(read_table(spark, folder, "documents", ["text", "lang"]))
