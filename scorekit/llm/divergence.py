@@ -12,8 +12,9 @@ source.  So the pairs of postings of a term are never rows.  The smoothed shares
 unused terms make no posting.  They enter as a baseline: every kept term counts as
 unused on both sides first, and postings correct that.
 
-The index is cut into blocks of terms of bounded size.  What a task returns is one
-partial sum per pair of sources.  All sums are of whole numbers.
+The index is cut into blocks of terms, and the rows of a language with very many
+sources into parts, both of bounded size.  What a task returns is one partial sum per
+pair of sources.  All sums are of whole numbers.
 
 Null and empty texts have no terms, but their source is compared like any other.
 Null languages and sources are the empty string.  Repeated rows count each; very long
@@ -41,8 +42,12 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 LEAST_DOCUMENTS = 30
 #: Added to every count, and the whole that shares are parts of.
 SMOOTHING, WHOLE = 5, 1_000_000_000
-#: Counters of a task before they are passed on, and postings of a block.
-HELD, BLOCK = 400_000, 500_000
+#: Counters of a task before they are passed on.
+HELD = 400_000
+#: Postings of a block: as many as the language has pairs of sources, within these bounds.
+BLOCK = (50_000, 2_000_000)
+#: Sums that a task holds at once.
+SUMS = 4_000_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -78,11 +83,12 @@ def share(n: Column, total: Column, terms: Column) -> Column:
     return F.when(terms > 0, F.call_function("div", parts, (total + SMOOTHING * terms).cast("decimal(20,0)")) + 1).otherwise(0).cast("long")
 
 
-def pair_sums(lang: str, postings: pa.Table, groups: pa.Table) -> pa.Table:
-    """Distance of every two sources over the terms of one block.
+def pair_sums(lang: str, part: int, postings: pa.Table, groups: pa.Table) -> pa.Table:
+    """Distances between sources over the terms of one block.
 
     ``postings`` has source, term and share; ``groups`` has each source of the
-    language with the share of an unused term (``zero``).
+    language with the share of an unused term (``zero``) and the number of ``parts``
+    that the rows are divided into, of which this is number ``part``.
     """
     names = pc.take(groups["source"], pc.sort_indices(groups["source"]))
     zero = pc.take(groups["zero"], pc.sort_indices(groups["source"])).to_numpy()
@@ -95,7 +101,8 @@ def pair_sums(lang: str, postings: pa.Table, groups: pa.Table) -> pa.Table:
     rows = np.argsort(source, kind="stable")
     bounds = np.searchsorted(source[rows], np.arange(len(zero) + 1))
     found = []
-    for g in range(len(zero)):
+    chosen = range(part, len(zero), groups["parts"][0].as_py()) if len(zero) else []
+    for g in chosen:
         own = rows[bounds[g]:bounds[g + 1]]
         apart = np.abs(zero - zero[g])
         # terms of this source against the unused terms of all others
@@ -113,7 +120,7 @@ def pair_sums(lang: str, postings: pa.Table, groups: pa.Table) -> pa.Table:
         peer, theirs = source[at], value[at]
         np.add.at(total, peer, np.abs(mine - theirs) - np.abs(mine - zero[peer]) - np.abs(zero[g] - theirs) + apart[peer])
         found.append(total)
-    first, second = np.divmod(np.arange(len(zero) ** 2), max(1, len(zero)))
+    first, second = np.repeat(np.array(chosen, np.int64), len(zero)), np.tile(np.arange(len(zero)), len(chosen))
     other = first != second
     low, high = np.minimum(first, second)[other], np.maximum(first, second)[other]
     return pa.table({"lang": pa.repeat(lang, len(low)), "a": pc.take(names, pa.array(low)), "b": pc.take(names, pa.array(high)),
@@ -138,12 +145,16 @@ def audit_sources(docs: DataFrame, top: int = 50, lang: str = "lang", source: st
     postings = spark.read.parquet(f"{folder}/kept")
 
     of_lang = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("whole").alias("lang_total"))
-    of_source = postings.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    zeros = {"terms": 0, "lang_total": 0, "total": 0}
+    of_source = postings.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("used"))
+    zeros = {"terms": 0, "lang_total": 0, "total": 0, "used": 0}
     groups = named.select("lang", "source").distinct().join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(zeros)
-    groups = groups.withColumn("zero", share(F.lit(0), F.col("total"), F.col("terms"))).checkpoint()
+    peers = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"), F.sum("used").alias("postings"))
+    size = F.least(F.greatest(F.col("sources") * F.col("sources"), F.lit(BLOCK[0])), F.lit(BLOCK[1]))
+    layout = peers.select("lang", F.ceil((F.col("postings") + 1) / size).cast("int").alias("blocks"),
+                          F.ceil(F.col("sources") * F.col("sources") / SUMS).cast("int").alias("parts"))
+    groups = groups.join(layout, "lang").withColumn("zero", share(F.lit(0), F.col("total"), F.col("terms"))).checkpoint()
     shared = join_lookup(postings, groups, ["lang", "source"], "inner").select(
-        "lang", "source", "term", share(F.col("n"), F.col("total"), F.col("terms")).alias("share"),
+        "lang", "source", "term", "blocks", "parts", share(F.col("n"), F.col("total"), F.col("terms")).alias("share"),
         share(F.col("whole"), F.col("lang_total"), F.col("terms")).alias("usual"))
 
     def ranked(rows: DataFrame, part: str) -> DataFrame:
@@ -152,11 +163,13 @@ def audit_sources(docs: DataFrame, top: int = 50, lang: str = "lang", source: st
 
     terms = ranked(shared.filter("share > usual").select("lang", "source", F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value")), "term")
 
-    blocks = 1 + postings.count() // BLOCK
-    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block")
-    index = shared.select("lang", block, "source", "term", "share").groupBy("lang", "block")
-    everywhere = groups.select("lang", F.explode(F.sequence(F.lit(0), F.lit(int(blocks) - 1))).alias("block"), "source", "zero").groupBy("lang", "block")
-    sums = index.cogroup(everywhere).applyInArrow(lambda key, left, right: pair_sums(key[0].as_py(), left, right), "lang string, a string, b string, value long")
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    index = shared.select("lang", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"), part, "source", "term", "share")
+    everywhere = groups.select("lang", block, "parts", "source", "zero").select("lang", "block", part, "parts", "source", "zero")
+    keys = ["lang", "block", "part"]
+    sums = index.groupBy(*keys).cogroup(everywhere.groupBy(*keys)).applyInArrow(
+        lambda key, left, right: pair_sums(key[0].as_py(), key[2].as_py(), left, right), "lang string, a string, b string, value long")
     sums = sums.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     sides = F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item"))))
     pairs = ranked(sums.select("lang", sides.alias("side"), "value").select("lang", "side.*", "value"), "pair")

@@ -5,7 +5,8 @@ within one such piece.  A phrase is frequent in a language from SUPPORT occurren
 
 1. Every task mines its share of a language completely, with the support lowered in
    proportion to the share.  A phrase that is frequent overall must reach the lowered
-   support somewhere.
+   support somewhere.  Words and pairs are mined first, then longer phrases all of
+   whose pairs may be frequent.
 2. The locally frequent phrases are united.  What a share didn't report it has less
    often than its lowered support, which bounds the number of occurrences from above;
    phrases that can't reach the support are dropped.  With very many shares the lowered
@@ -39,8 +40,8 @@ from scorekit.session import run_folder
 
 #: Occurrences of a phrase, words of the longest, and the share (in hundredths) of a phrase within a longer one that drops it.
 SUPPORT, LONGEST, WITHIN = 30, 4, 80
-#: Words that a task mines at once, and bytes of text that it splits at once.
-BLOCK, CHUNK = 5_000_000, 1_000_000
+#: Words that a task mines at once, bytes of text that it splits at once, and rows that it passes on at once.
+BLOCK, CHUNK, ROWS = 4_000_000, 1_000_000, 50_000
 #: Languages whose sizes the tasks know.  Shares of smaller ones are mined with support 1.
 LANGUAGES = 10_000
 
@@ -82,7 +83,7 @@ class Share:
         return list(self.number), np.concatenate(self.parts)
 
 
-def _shares(batches: Iterator[pa.RecordBatch], use: Callable[[str, Share], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shares(batches: Iterator[pa.RecordBatch], use: Callable[[str, Share], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
     """Apply ``use`` to the texts of each language, a bounded number of words at a time."""
     held: defaultdict[str, Share] = defaultdict(Share)
     for batch in batches:
@@ -90,9 +91,15 @@ def _shares(batches: Iterator[pa.RecordBatch], use: Callable[[str, Share], pa.Re
             held[lang].add(text or "")
             if sum(s.size for s in held.values()) > BLOCK:
                 while held:
-                    yield use(*held.popitem())
+                    yield from use(*held.popitem())
     while held:
-        yield use(*held.popitem())
+        yield from use(*held.popitem())
+
+
+def _slices(columns: dict[str, object]) -> Iterator[pa.RecordBatch]:
+    """Columns as batches of a bounded number of rows."""
+    for batch in pa.table(columns).to_batches(max_chunksize=ROWS):
+        yield batch
 
 
 def _phrase_hashes(lang: str, words: list[bytes], codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -115,37 +122,46 @@ def _inside(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield inside
 
 
-def mine_shares(docs: DataFrame) -> DataFrame:
-    """Locally frequent phrases of all shares, united.
+def language_sizes(docs: DataFrame) -> dict[str, int]:
+    """Bytes of text of the largest languages."""
+    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))).alias("size"))
+    return {r["lang"]: r["size"] for r in sizes.orderBy(F.desc("size"), "lang").limit(LANGUAGES).collect()}
+
+
+def mine_shares(docs: DataFrame, known: dict[str, int], sizes: tuple[int, int], pairs: object = None) -> DataFrame:
+    """Locally frequent phrases of the two ``sizes`` (in words) of all shares, united.
 
     Per lang and phrase hash: ``surplus``, its occurrences beyond the largest number
     that each share would have kept to itself.  The row without a hash holds the sum
-    of those numbers over all shares of the language.
+    of those numbers over all shares of the language.  ``known`` has the bytes of the
+    languages, ``pairs`` a broadcast bitmap of the pairs that a phrase may hold.
     """
-    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))).alias("size"))
-    known = {r["lang"]: r["size"] for r in sizes.orderBy(F.desc("size"), "lang").limit(LANGUAGES).collect()}
-
-    def mined(lang: str, share: Share) -> pa.RecordBatch:
+    def mined(lang: str, share: Share) -> Iterator[pa.RecordBatch]:
         words, codes = share.done()
         support = max(1, -(-SUPPORT * share.read // known[lang])) if known.get(lang) else 1
-        found, surplus = [], []
-        for hashes, inside in zip(_phrase_hashes(lang, words, codes), _inside(codes)):
+        yield from _slices({"lang": [lang], "hash": pa.nulls(1, pa.int64()), "surplus": pa.array([support - 1], pa.int64())})
+        possible = None
+        for size, (hashes, inside) in enumerate(zip(_phrase_hashes(lang, words, codes), _inside(codes)), 1):
+            if size == 2 and pairs:
+                possible = inside & contains(pairs.value, hashes)
+            if size not in sizes:
+                continue
+            if possible is not None:
+                inside = np.logical_and.reduce([possible[k:k + len(inside)] for k in range(size - 1)])
             every = np.sort(hashes[inside])
             starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(every)), bool), every[1:] != every[:-1]]))
             n = np.diff(np.append(starts, len(every)))
-            found.append(every[starts[n >= support]].view(np.int64))
-            surplus.append(n[n >= support] - (support - 1))
-        hashes = np.concatenate(found)
-        return pa.RecordBatch.from_pydict({
-            "lang": pa.repeat(lang, len(hashes) + 1), "hash": pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())]),
-            "surplus": np.append(np.concatenate(surplus), support - 1).astype(np.int64)})
+            found = every[starts[n >= support]].view(np.int64)
+            yield from _slices({"lang": pa.repeat(lang, len(found)), "hash": found, "surplus": (n[n >= support] - (support - 1)).astype(np.int64)})
 
-    return docs.mapInArrow(lambda b: _shares(b, mined), "lang string, hash long, surplus long").groupBy("lang", "hash").agg(F.sum("surplus").alias("surplus"))
+    # a share names a phrase once, so counting before the shuffle would find nothing to add up
+    found = docs.mapInArrow(lambda b: _shares(b, mined), "lang string, hash long, surplus long").repartition("lang", "hash")
+    return found.groupBy("lang", "hash").agg(F.sum("surplus").alias("surplus"))
 
 
 def count_phrases(docs: DataFrame, candidates: object) -> DataFrame:
     """Exact occurrences (``n``) of the phrases in a broadcast bitmap, per lang; the null phrase counts all words."""
-    def counted(lang: str, share: Share) -> pa.RecordBatch:
+    def counted(lang: str, share: Share) -> Iterator[pa.RecordBatch]:
         words, codes = share.done()
         phrases: list[bytes | None] = [None]
         n = [np.array([np.count_nonzero(codes != STOP)])]
@@ -164,8 +180,8 @@ def count_phrases(docs: DataFrame, candidates: object) -> DataFrame:
             kind[at] = which
             phrases += texts
             n.append(found)
-        return pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                                           "n": np.concatenate(n).astype(np.int64)})
+        yield from _slices({"lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                            "n": np.concatenate(n).astype(np.int64)})
 
     return docs.mapInArrow(lambda b: _shares(b, counted), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
@@ -177,11 +193,15 @@ def _parts(words: Column, start: Column | int, length: Column | int) -> Column:
 def frequent_phrases(docs: DataFrame) -> DataFrame:
     """All phrases of up to LONGEST words with at least SUPPORT occurrences (lang, phrase, n), and the null phrase per lang."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "phrases")
-    mine_shares(docs).write.parquet(f"{folder}/mined")
-    mined = spark.read.parquet(f"{folder}/mined")
-    unseen = mined.filter("hash is null").select("lang", F.col("surplus").alias("unseen"))
-    possible = join_lookup(mined.filter("hash is not null"), unseen, ["lang"], "inner").filter(F.col("surplus") + F.col("unseen") >= SUPPORT)
-    candidates = spark.sparkContext.broadcast(bitmap(possible, "hash"))
+    known, candidates = language_sizes(docs), None
+    for sizes in ((1, 2), (3, LONGEST)):
+        path = f"{folder}/mined-{sizes[0]}"
+        mine_shares(docs, known, sizes, candidates).write.parquet(path)
+        mined = spark.read.parquet(path)
+        unseen = mined.filter("hash is null").select("lang", F.col("surplus").alias("unseen"))
+        possible = join_lookup(mined.filter("hash is not null"), unseen, ["lang"], "inner").filter(F.col("surplus") + F.col("unseen") >= SUPPORT)
+        bits = bitmap(possible, "hash")
+        candidates = spark.sparkContext.broadcast(bits | candidates.value if candidates else bits)
     count_phrases(docs, candidates).filter((F.col("n") >= SUPPORT) | F.col("phrase").isNull()).write.parquet(f"{folder}/counts")
     return spark.read.parquet(f"{folder}/counts")
 

@@ -44,8 +44,9 @@ def test_audit_equals_brute_force(spark, monkeypatch):
     rows += [("en", "silent", None), ("en", "silent", ""), ("xx", "alone", "ab"), ("yy", "p", "ab"), ("yy", "q", None), ("en", "a", "rare " * 50_000), *rows[:5]]
     frame = spark.createDataFrame([(*r, "z", 1) for r in rows], "lang string, source string, text string, term string, terms int").repartition(3)
     want = brute(rows, 5)
-    for block in (500_000, 7):
+    for block, sums in (((50_000, 2_000_000), 4_000_000), ((1, 7), 9)):
         monkeypatch.setattr(divergence, "BLOCK", block)
+        monkeypatch.setattr(divergence, "SUMS", sums)
         got = {(r["lang"], r["source"], r["part"], r["rank"]): (r["item"], r["value"]) for r in divergence.audit_sources(frame, top=5).collect()}
         assert got == want
 
