@@ -3,15 +3,14 @@
 Texts are lower-cased (A-Z) and divided at punctuation and line ends; a phrase lies
 within one such piece.  A phrase is frequent in a language from SUPPORT occurrences on.
 
-1. Every task mines its share of a language completely, with the support lowered in
-   proportion to the share.  A phrase that is frequent overall must reach the lowered
-   support somewhere.  Words and pairs are mined first, then longer phrases all of
-   whose pairs may be frequent.
-2. The locally frequent phrases are united.  What a share didn't report it has less
-   often than its lowered support, which bounds the number of occurrences from above;
-   phrases that can't reach the support are dropped.  With very many shares the lowered
-   support is 1, and the bound is the count itself.
-3. A second pass counts all candidates exactly.  They reach the tasks as a bitmap of
+1. The corpus is divided into SHARDS parts, each spread over many tasks.  Every shard is
+   mined completely, with the support lowered in proportion.  A phrase that is frequent
+   overall must reach the lowered support somewhere.  Words and pairs are mined first,
+   then longer phrases all of whose pairs may be frequent.
+2. The locally frequent phrases are united.  A shard that doesn't report a phrase has it
+   less often than the lowered support.  That bounds the phrase's occurrences from above,
+   and phrases that can't be frequent are dropped.
+3. A last pass counts all candidates exactly.  They reach the tasks as a bitmap of
    fixed size, which may let others through; the exact counts remove those.
 
 A phrase is then cut in two at the weakest place and scored by how often its parts
@@ -30,6 +29,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +41,10 @@ from scorekit.session import run_folder
 #: Occurrences of a phrase, words of the longest, and the share (in hundredths) of a phrase within a longer one that drops it.
 SUPPORT, LONGEST, WITHIN = 30, 4, 80
 #: Words that a task mines at once, bytes of text that it splits at once, and rows that it passes on at once.
-BLOCK, CHUNK, ROWS = 4_000_000, 1_000_000, 50_000
-#: Languages whose sizes the tasks know.  Shares of smaller ones are mined with support 1.
-LANGUAGES = 10_000
+BLOCK, CHUNK, ROWS = 3_000_000, 1_000_000, 50_000
+#: Parts of the corpus that are mined on their own, and the support in each.
+SHARDS = 10
+LOWERED = -(-SUPPORT // SHARDS)
 
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _STOPS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_STOPS))
@@ -52,19 +53,18 @@ _PLACES = np.random.default_rng(20240302).integers(0, 2**63, LONGEST, dtype=np.u
 NOTHING, STOP = 0, 1
 
 
-class Share:
-    """Texts of one language as numbers: ``codes`` in order, each a place in ``words``."""
+class Block:
+    """Texts of one language as numbers in order, each a place in a list of words."""
 
     def __init__(self) -> None:
         self.number: defaultdict[bytes, int] = defaultdict(count().__next__, {})
         self.number[b""], self.number[b"\n"]
         self.parts: list[np.ndarray] = []
-        self.size = self.read = 0
+        self.size = 0
 
     def add(self, text: str) -> None:
         """Take in a text."""
         raw = text.encode().translate(_PLAIN)
-        self.read += len(raw)
         begin = 0
         while begin < len(raw):
             end = len(raw)
@@ -83,9 +83,9 @@ class Share:
         return list(self.number), np.concatenate(self.parts)
 
 
-def _shares(batches: Iterator[pa.RecordBatch], use: Callable[[str, Share], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], use: Callable[[str, Block], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
     """Apply ``use`` to the texts of each language, a bounded number of words at a time."""
-    held: defaultdict[str, Share] = defaultdict(Share)
+    held: defaultdict[str, Block] = defaultdict(Block)
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             held[lang].add(text or "")
@@ -122,24 +122,14 @@ def _inside(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield inside
 
 
-def language_sizes(docs: DataFrame) -> dict[str, int]:
-    """Bytes of text of the largest languages."""
-    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))).alias("size"))
-    return {r["lang"]: r["size"] for r in sizes.orderBy(F.desc("size"), "lang").limit(LANGUAGES).collect()}
+def mine_shards(docs: DataFrame, sizes: tuple[int, int], pairs: object = None) -> DataFrame:
+    """Hashes of the phrases of the two ``sizes`` (in words) that may be frequent, from all shards.
 
-
-def mine_shares(docs: DataFrame, known: dict[str, int], sizes: tuple[int, int], pairs: object = None) -> DataFrame:
-    """Locally frequent phrases of the two ``sizes`` (in words) of all shares, united.
-
-    Per lang and phrase hash: ``surplus``, its occurrences beyond the largest number
-    that each share would have kept to itself.  The row without a hash holds the sum
-    of those numbers over all shares of the language.  ``known`` has the bytes of the
-    languages, ``pairs`` a broadcast bitmap of the pairs that a phrase may hold.
+    ``pairs`` is a broadcast bitmap of the pairs that a phrase may hold.
     """
-    def mined(lang: str, share: Share) -> Iterator[pa.RecordBatch]:
-        words, codes = share.done()
-        support = max(1, -(-SUPPORT * share.read // known[lang])) if known.get(lang) else 1
-        yield from _slices({"lang": [lang], "hash": pa.nulls(1, pa.int64()), "surplus": pa.array([support - 1], pa.int64())})
+    def mined(lang: str, block: Block) -> Iterator[pa.RecordBatch]:
+        words, codes = block.done()
+        shard = pa.scalar(TaskContext.get().partitionId() % SHARDS, pa.int32())
         possible = None
         for size, (hashes, inside) in enumerate(zip(_phrase_hashes(lang, words, codes), _inside(codes)), 1):
             if size == 2 and pairs:
@@ -150,19 +140,20 @@ def mine_shares(docs: DataFrame, known: dict[str, int], sizes: tuple[int, int],
                 inside = np.logical_and.reduce([possible[k:k + len(inside)] for k in range(size - 1)])
             every = np.sort(hashes[inside])
             starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(every)), bool), every[1:] != every[:-1]]))
-            n = np.diff(np.append(starts, len(every)))
-            found = every[starts[n >= support]].view(np.int64)
-            yield from _slices({"lang": pa.repeat(lang, len(found)), "hash": found, "surplus": (n[n >= support] - (support - 1)).astype(np.int64)})
+            yield from _slices({"shard": pa.repeat(shard, len(starts)), "hash": every[starts].view(np.int64),
+                                "n": np.diff(np.append(starts, len(every))).astype(np.int32)})
 
-    # a share names a phrase once, so counting before the shuffle would find nothing to add up
-    found = docs.mapInArrow(lambda b: _shares(b, mined), "lang string, hash long, surplus long").repartition("lang", "hash")
-    return found.groupBy("lang", "hash").agg(F.sum("surplus").alias("surplus"))
+    # a task names a phrase about once, so counting before the shuffle would add up nothing; one shuffle serves both counts
+    found = docs.mapInArrow(lambda b: _blocks(b, mined), "shard int, hash long, n int").repartition("hash")
+    local = found.groupBy("hash", "shard").agg(F.sum("n").alias("n")).filter(F.col("n") >= LOWERED)
+    unseen = SHARDS * (LOWERED - 1)
+    return local.groupBy("hash").agg(F.sum(F.col("n") - (LOWERED - 1)).alias("surplus")).filter(F.col("surplus") + unseen >= SUPPORT).select("hash")
 
 
 def count_phrases(docs: DataFrame, candidates: object) -> DataFrame:
     """Exact occurrences (``n``) of the phrases in a broadcast bitmap, per lang; the null phrase counts all words."""
-    def counted(lang: str, share: Share) -> Iterator[pa.RecordBatch]:
-        words, codes = share.done()
+    def counted(lang: str, block: Block) -> Iterator[pa.RecordBatch]:
+        words, codes = block.done()
         phrases: list[bytes | None] = [None]
         n = [np.array([np.count_nonzero(codes != STOP)])]
         # a candidate's parts are candidates, so each size looks only where the one before was found
@@ -183,7 +174,7 @@ def count_phrases(docs: DataFrame, candidates: object) -> DataFrame:
         yield from _slices({"lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
                             "n": np.concatenate(n).astype(np.int64)})
 
-    return docs.mapInArrow(lambda b: _shares(b, counted), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(lambda b: _blocks(b, counted), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _parts(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -193,14 +184,9 @@ def _parts(words: Column, start: Column | int, length: Column | int) -> Column:
 def frequent_phrases(docs: DataFrame) -> DataFrame:
     """All phrases of up to LONGEST words with at least SUPPORT occurrences (lang, phrase, n), and the null phrase per lang."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "phrases")
-    known, candidates = language_sizes(docs), None
+    candidates = None
     for sizes in ((1, 2), (3, LONGEST)):
-        path = f"{folder}/mined-{sizes[0]}"
-        mine_shares(docs, known, sizes, candidates).write.parquet(path)
-        mined = spark.read.parquet(path)
-        unseen = mined.filter("hash is null").select("lang", F.col("surplus").alias("unseen"))
-        possible = join_lookup(mined.filter("hash is not null"), unseen, ["lang"], "inner").filter(F.col("surplus") + F.col("unseen") >= SUPPORT)
-        bits = bitmap(possible, "hash")
+        bits = bitmap(mine_shards(docs, sizes, candidates), "hash")
         candidates = spark.sparkContext.broadcast(bits | candidates.value if candidates else bits)
     count_phrases(docs, candidates).filter((F.col("n") >= SUPPORT) | F.col("phrase").isNull()).write.parquet(f"{folder}/counts")
     return spark.read.parquet(f"{folder}/counts")
