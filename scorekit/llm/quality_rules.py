@@ -11,8 +11,8 @@ Built-in functions only.  Texts are read once: the histograms of all documents
 are checkpointed, summed into one reference per language, and compared with it.
 Every language has a reference of its characters; one of words needs a list of
 common words.  A null text has no words.  Documents without a language, or in one
-too rare for a reference of its own, are compared with the characters of all
-documents.
+too rare for a reference of its own, have no distance, and only the hard rules judge
+them.  Repeated rows count each; other columns are passed through, whatever their names.
 """
 
 from __future__ import annotations
@@ -73,12 +73,12 @@ def class_counts(solid: Column, rest: Column) -> Column:
 
 
 def js_distance(counts: Column, shares: Column) -> Column:
-    """Jensen-Shannon distance of two histograms (base 2); null when ``counts`` is empty."""
+    """Jensen-Shannon distance of two histograms (base 2); null when ``counts`` is empty or there are no ``shares``."""
     def term(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
     total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return let(total, lambda t: F.when(t > 0, F.sqrt(F.greatest(F.lit(0.0), F.aggregate(
+    return let(total, lambda t: F.when((t > 0) & shares.isNotNull(), F.sqrt(F.greatest(F.lit(0.0), F.aggregate(
         F.zip_with(counts, shares, lambda n, q: (term(n / t, q) + term(q, n / t)) / 2), F.lit(0.0), lambda a, b: a + b)))))
 
 
@@ -104,8 +104,8 @@ def common_word_counts(found: Column, lang: Column, common: dict[str, list[str]]
     return let(F.concat(F.lit(" "), F.array_join(kept, "  "), F.lit(" ")), by_language)
 
 
-def language_references(histograms: DataFrame, lang: str, common: dict[str, list[str]]) -> tuple[DataFrame, list[float]]:
-    """Shares of classes and common words in every language with enough words, and the shares of classes over all documents."""
+def language_references(histograms: DataFrame, common: dict[str, list[str]]) -> DataFrame:
+    """Shares of classes and common words in every language with enough words."""
     def total(name: str, size: int) -> Column:
         return F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)])
 
@@ -113,13 +113,12 @@ def language_references(histograms: DataFrame, lang: str, common: dict[str, list
         return let(F.aggregate(counts, F.lit(0.0), lambda a, b: a + b), lambda t: F.transform(counts, lambda n: n / F.greatest(t, F.lit(1.0))))
 
     # a language has as many counts of common words as it has common words, and one for the others
-    own = F.max(F.when(F.col("_common").isNotNull(), F.size("_common")))
-    sums = histograms.groupBy(F.col(lang).alias("_language")).agg(
-        F.sum("n_words").alias("n"), total("_classes", len(CLASSES) + 2).alias("c"), total("_common", 1 + max(map(len, common.values()))).alias("w"), own.alias("k")).checkpoint()
-    every = sums.agg(shares(total("c", len(CLASSES) + 2)).alias("c")).first()["c"]
-    return sums.filter(F.col("_language").isNotNull() & (F.col("n") >= LEAST_REFERENCE_WORDS)).select(
-        "_language", shares(F.col("c")).alias("_class_shares"),
-        F.when(F.col("k").isNotNull(), shares(F.slice("w", F.lit(1), F.col("k")))).alias("_word_shares")), every
+    own = F.max(F.when(F.col("common").isNotNull(), F.size("common")))
+    sums = histograms.groupBy("language").agg(
+        F.sum("n_words").alias("n"), total("classes", len(CLASSES) + 2).alias("c"), total("common", 1 + max(map(len, common.values()))).alias("w"), own.alias("k"))
+    return sums.filter(F.col("language").isNotNull() & (F.col("n") >= LEAST_REFERENCE_WORDS)).select(
+        "language", shares(F.col("c")).alias("class_shares"),
+        F.when(F.col("k").isNotNull(), shares(F.slice("w", F.lit(1), F.col("k")))).alias("word_shares"))
 
 
 def quality_signals(docs: DataFrame, text: str = "text", lang: str = "lang", common: dict[str, list[str]] | None = None) -> DataFrame:
@@ -144,15 +143,14 @@ def quality_signals(docs: DataFrame, text: str = "text", lang: str = "lang", com
 
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed", "kept"]
     others = [c for c in docs.columns if c not in (text, *names)]
-    counts = docs.withColumn("_m", let(words(body), measured)).select(
-        *others, "_m.n_words", "_m.chars.word_chars", "_m.chars.n_symbols", "_m.n_dup_lines", "_m.n_repeat_words",
-        F.col("_m.chars.classes").alias("_classes"), F.col("_m.common").alias("_common")).checkpoint()
-    references, every = language_references(counts, lang, common)
-    joined = join_lookup(counts, references, F.col(lang) == F.col("_language"))
-    shares = F.coalesce("_class_shares", F.array(*map(F.lit, every)))
+    # the other columns travel as one, so none of their names can meet one used here
+    counts = docs.select(F.struct(*others).alias("row"), F.col(lang).alias("language"), let(words(body), measured).alias("m")).select(
+        "row", "language", "m.n_words", "m.chars.word_chars", "m.chars.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
+        F.col("m.chars.classes").alias("classes"), F.col("m.common").alias("common")).checkpoint()
+    joined = join_lookup(counts, language_references(counts, common), ["language"])
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = (F.coalesce(F.col("class_distance"), F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
         F.coalesce(F.col("word_distance"), F.lit(0.0)) <= MOST_WORD_DISTANCE)
-    return (joined.withColumn("class_distance", js_distance(F.col("_classes"), shares))
-            .withColumn("word_distance", F.when(F.col("n_words") >= LEAST_WORDS_COMMON, js_distance(F.col("_common"), F.col("_word_shares"))))
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & near).select(*others, *names))
+    return (joined.withColumn("class_distance", js_distance(F.col("classes"), F.col("class_shares")))
+            .withColumn("word_distance", F.when(F.col("n_words") >= LEAST_WORDS_COMMON, js_distance(F.col("common"), F.col("word_shares"))))
+            .withColumn("base_failed", failed).withColumn("kept", ~failed & near).select("row.*", *names))
