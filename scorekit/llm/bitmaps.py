@@ -7,6 +7,7 @@ never misses one.  So it only thins out rows on which an exact step follows.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,24 @@ from pyspark.sql import functions as F
 BITS = 28
 
 
+#: Words of 64 bits that reach the driver as one value.
+RUN = 4096
+
+
 def bitmap(rows: DataFrame, name: str) -> np.ndarray:
     """The bits of all values of the hash column ``name``."""
     word = F.shiftrightunsigned(name, 64 - BITS + 6)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({name}, {64 - BITS}) & 63 as int))")
-    found = rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(1 << BITS - 6, dtype=np.int64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    words = rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+    def dense(key: tuple, found: pa.Table) -> pa.Table:
+        run = np.zeros(RUN, dtype=np.int64)
+        run[found["word"].to_numpy() % RUN] = found["bits"].to_numpy()
+        return pa.table({"run": pa.array([key[0].as_py()], pa.int32()), "bits": [run.tobytes()]})
+
+    out = np.zeros((1 << BITS - 6) // RUN * RUN, dtype=np.int64)
+    for run, bits in words.groupBy(F.floor(F.col("word") / RUN).cast("int").alias("run")).applyInArrow(dense, "run int, bits binary").collect():
+        out[run * RUN:(run + 1) * RUN] = np.frombuffer(bits, np.int64)
     return out.view(np.uint64)
 
 

@@ -41,9 +41,9 @@ from scorekit.session import run_folder
 #: Occurrences of a phrase, words of the longest, and the share (in hundredths) of a phrase within a longer one that drops it.
 SUPPORT, LONGEST, WITHIN = 30, 4, 80
 #: Words that a task mines at once, bytes of text that it splits at once, and rows that it passes on at once.
-BLOCK, CHUNK, ROWS = 3_000_000, 1_000_000, 50_000
+BLOCK, CHUNK, ROWS = 3_500_000, 1_000_000, 50_000
 #: Parts of the corpus that are mined on their own, and the support in each.
-SHARDS = 10
+SHARDS = 15
 LOWERED = -(-SUPPORT // SHARDS)
 
 _STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -89,9 +89,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], use: Callable[[str, Block], Itera
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             held[lang].add(text or "")
-            if sum(s.size for s in held.values()) > BLOCK:
-                while held:
-                    yield from use(*held.popitem())
+            if sum(b.size for b in held.values()) > BLOCK:
+                largest = max(held, key=lambda name: held[name].size)
+                yield from use(largest, held.pop(largest))
     while held:
         yield from use(*held.popitem())
 
@@ -203,10 +203,15 @@ def find_collocations(docs: DataFrame, top: int = 2000, lang: str = "lang", text
     known = counts.filter("phrase is not null")
     phrases = known.select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words")).withColumn("size", F.size("words")).filter("size > 1")
 
+    inner = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda n: F.transform(
+        F.sequence(F.lit(1), F.col("size") - n + 1), lambda i: _parts(F.col("words"), i, n)))))
+    longer = phrases.filter("size > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    free = phrases.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < WITHIN * F.col("a"), F.lit(True)))
+
     cuts = F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda k: F.array(
         F.struct(k.alias("k"), F.lit("l").alias("side"), _parts(F.col("words"), F.lit(1), k).alias("part")),
         F.struct(k.alias("k"), F.lit("r").alias("side"), _parts(F.col("words"), k + 1, F.col("size") - k).alias("part"))))))
-    parts = phrases.select("lang", "phrase", "a", cuts.alias("cut")).select("lang", "phrase", "a", "cut.*")
+    parts = free.select("lang", "phrase", "a", cuts.alias("cut")).select("lang", "phrase", "a", "cut.*")
     sides = join_lookup(parts, known.withColumnRenamed("phrase", "part"), ["lang", "part"], "inner").groupBy("lang", "phrase", "a").agg(
         *[F.max(F.when((F.col("k") == k) & (F.col("side") == side), F.col("n"))).alias(f"{side}{k}") for k in range(1, LONGEST) for side in "lr"])
 
@@ -216,12 +221,7 @@ def find_collocations(docs: DataFrame, top: int = 2000, lang: str = "lang", text
         return F.when(left.isNotNull(), F.struct(score.cast("long").alias("score"), F.lit(k).alias("k"), left.alias("l"), right.alias("r")))
 
     scored = sides.select("lang", "phrase", "a", F.array_min(F.array(*[weighed(k) for k in range(1, LONGEST)])).alias("cut"))
-
-    inner = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda n: F.transform(
-        F.sequence(F.lit(1), F.col("size") - n + 1), lambda i: _parts(F.col("words"), i, n)))))
-    longer = phrases.filter("size > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    free = scored.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < WITHIN * F.col("a"), F.lit(True)))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     totals = counts.filter("phrase is null").select("lang", "n")
     return join_lookup(ranked, totals, ["lang"], "inner").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
