@@ -4,13 +4,13 @@ These functions work on one feature's per-bin counts (a few dozen rows) and
 run inside ``groupBy(feature).applyInPandas``; the rows themselves are never
 rescanned, because counts of merged bins are sums of counts.
 
-Similarity of two adjacent bins is the p-value of a 2x2 test of their bad and
-good counts: Fisher's exact test (two-sided) when any cell is below 100, else
-Pearson's chi-square with one degree of freedom, p = erfc(sqrt(chi2 / 2)).
+Similarity of two adjacent bins is the p-value of Fisher's exact test (two-sided) on
+their bad and good counts, at every size.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -155,3 +155,22 @@ def neighbour_p_values(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("pos").reset_index(drop=True)
     ps = [None] + [pair_p_value(pdf.n[i - 1], pdf.bad[i - 1], pdf.n[i], pdf.bad[i]) for i in range(1, len(pdf))]
     return pd.DataFrame({"feature": pdf["feature"], "pos": pdf["pos"], "p_value": ps})
+
+
+def group_by_size(pdf: pd.DataFrame, min_share: float, min_groups: int = 2) -> pd.DataFrame:
+    """One feature's levels (level, n, bad) grouped by size alone.
+
+    The two smallest groups merge until each holds ``min_share`` of the rows or
+    ``min_groups`` remain; of equal groups the one with the lower level comes first.
+    """
+    rows = sorted(pdf.to_dict("records"), key=lambda r: (r["level"] is not None, r["level"]) if r["level"] is not None else (False, ""))
+    heap = [(int(r["n"]), i, [r["level"]], int(r["bad"])) for i, r in enumerate(rows)]
+    heapq.heapify(heap)
+    least = min_share * sum(h[0] for h in heap)
+    while len(heap) > min_groups and heap[0][0] < least:
+        n, first, levels, bad = heapq.heappop(heap)
+        other = heap[0]
+        heapq.heapreplace(heap, (n + other[0], min(first, other[1]), levels + other[2], bad + other[3]))
+    groups = sorted(heap, key=lambda h: h[1])
+    return pd.DataFrame({"feature": pdf["feature"].iloc[0], "bin": range(1, len(groups) + 1), "levels": [g[2] for g in groups],
+                         "n": [g[0] for g in groups], "bad": [g[3] for g in groups]})

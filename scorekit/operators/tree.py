@@ -21,8 +21,14 @@ from scorekit.operators.ranking import running_totals
 
 
 def impurity(pos: Column, n: Column, criterion: str) -> Column:
-    """Gini or entropy (bits) of a node with ``pos`` positives among ``n`` rows."""
+    """Gini or entropy (bits) of a node with ``pos`` positives among ``n`` rows.
+
+    For ``variance``, ``pos`` is the sum of a numeric label.  The sum of its squares is
+    left out: a node and its two parts have the same, so it never changes a gain.
+    """
     p = F.when(n > 0, pos / n).otherwise(F.lit(0.0))
+    if criterion == "variance":
+        return -p * p
     if criterion == "gini":
         return 1 - p * p - (1 - p) * (1 - p)
     if criterion == "entropy":
@@ -47,10 +53,12 @@ def tree_cuts(values: DataFrame, max_depth: int = 3, min_samples_leaf: float = 0
 
     ``min_samples_leaf`` is a row count, or a fraction of the feature's rows
     when below 1.  A node splits when the best split leaves at least that many
-    rows on each side and lowers the impurity.
+    rows on each side and lowers the impurity.  ``gini`` and ``entropy`` ask whether
+    a label is 0; ``variance`` fits a regression tree to labels such as shares.
     """
-    counts = values.groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("label") != 0, 1).otherwise(0)).alias("pos")).cache()
+    # decimals add up alike in any order, so ties stay ties
+    label = F.col("label").cast("decimal(22,16)") if criterion == "variance" else F.when(F.col("label") != 0, 1).otherwise(0)
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos")).cache()
     totals = {r["feature"]: int(r["n"]) for r in counts.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     leaf = {f: (math.ceil(min_samples_leaf * n) if min_samples_leaf < 1 else int(min_samples_leaf))
             for f, n in totals.items()}
@@ -64,9 +72,9 @@ def tree_cuts(values: DataFrame, max_depth: int = 3, min_samples_leaf: float = 0
         left_n, left_pos = F.col("cum_n"), F.col("cum_pos")
         right_n, right_pos = F.col("tot_n") - left_n, F.col("tot_pos") - left_pos
         tot = F.col("tot_n")
-        gain = (impurity(F.col("tot_pos"), tot, criterion)
-                - left_n / tot * impurity(left_pos, left_n, criterion)
-                - right_n / tot * impurity(right_pos, right_n, criterion))
+        gain = (impurity(F.col("tot_pos").cast("double"), tot, criterion)
+                - left_n / tot * impurity(left_pos.cast("double"), left_n, criterion)
+                - right_n / tot * impurity(right_pos.cast("double"), right_n, criterion))
         ok = (left_n >= leaf_col) & (right_n >= leaf_col)
         cand = rows.filter(ok).withColumn("gain", gain).filter(F.col("gain") > 1e-12)
         best = cand.groupBy("feature", "node").agg(
