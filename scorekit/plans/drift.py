@@ -123,7 +123,8 @@ def score_drift_by_segment(spark: SparkSession, folder: str, segment: str = "pro
     Current scores (latest run per application and model, null scores
     dropped) are joined to the application's segment.  Edges come from each
     (model, segment)'s base-month deciles; empty bins count one row.  Months
-    after the base month are the observed groups.
+    after the base month are the observed groups.  A segment without scores in the
+    base month has nothing to compare with; its PSI is null.
     """
     from scorekit.sources.tables import current_scores, read_table
 
@@ -138,7 +139,9 @@ def score_drift_by_segment(spark: SparkSession, folder: str, segment: str = "pro
     key = F.concat_ws("|", "model_name", "segment")
     tagged = rows.select(key.alias("feature"), (F.col("month") == F.col("base_month")).alias("is_base"),
                          F.col("month").alias("grp"), F.col("score").cast("double").alias("value"))
-    out = D.numeric_psi(tagged, smooth_empty=True)
+    observed = tagged.filter(~F.col("is_base")).groupBy("feature", "grp").agg(F.count(F.lit(1)).alias("observed_rows"))
+    psi = D.numeric_psi(tagged, smooth_empty=True).drop("observed_rows")
+    out = observed.join(psi, ["feature", "grp"], "left").fillna(0, ["base_rows"])
     parts = F.split(F.col("feature"), r"\|", 2)
     return out.select(parts.getItem(0).alias("model_name"), parts.getItem(1).alias("segment"),
                       F.col("grp").cast("int").alias("month"), "base_rows", "observed_rows", "psi")

@@ -36,7 +36,7 @@ pq AS (
   SELECT feature, grp, CAST(sum(b) AS BIGINT) AS base_rows, CAST(sum(o) AS BIGINT) AS observed_rows,
          sum(CASE WHEN p > 0 AND q > 0 THEN (p - q) * ln(p / q) WHEN p > 0 OR q > 0 THEN 'inf'::DOUBLE ELSE 0 END) AS psi
   FROM pq GROUP BY feature, grp
-)
+), observed AS (SELECT feature, grp, count(*) AS n FROM rows_ WHERE NOT is_base GROUP BY ALL)
 SELECT split_part(feature, '|', 1) AS model_name, substr(feature, length(split_part(feature, '|', 1)) + 2) AS segment,
-       CAST(grp AS INTEGER) AS month, base_rows, observed_rows, psi
-FROM psi
+       CAST(grp AS INTEGER) AS month, coalesce(base_rows, 0) AS base_rows, n AS observed_rows, psi
+FROM observed LEFT JOIN psi USING (feature, grp)

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.operators.ranking import ordinal_positions
-from scorekit.operators.state import STATE_BUCKETS, bucket_of
-from scorekit.session import checkpoint_root
+from scorekit.operators.state import STATE_BUCKETS, bucket_of, read_buckets, read_state, replace_buckets
 
 #: Tokens kept at the end of each user's sequence.
 TAIL = 100
@@ -57,23 +56,19 @@ def user_summaries(tokens: DataFrame, tail: int = TAIL) -> DataFrame:
     return stats.join(tails, "uid").withColumn("tail", keep_last(F.col("tail"), tail).cast(_TAIL_TYPE))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_sequences(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: int,
                     tail: int = TAIL, buckets: int = STATE_BUCKETS) -> None:
     """Upsert the summaries of one micro-batch of unique events into the user state table."""
     part = user_summaries(event_tokens(batch), tail).withColumn("_bucket", bucket_of(F.col("uid"), buckets))
     cols = ["uid", "n_events", "first_ts", "last_ts", "tail", "last_batch", "_bucket"]
-    if _exists(spark, state_path):
-        touched = [r[0] for r in part.select("_bucket").distinct().collect()]
-        cur = spark.read.parquet(state_path).filter(F.col("_bucket").isin(touched)).select(*cols)
-    else:
+    touched = [r[0] for r in part.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    cur = read_buckets(spark, state_path, touched)
+    if cur is None:
         cur = spark.createDataFrame([], f"uid string, n_events bigint, first_ts timestamp, last_ts timestamp, "
                                         f"tail {_TAIL_TYPE}, last_batch bigint, _bucket int")
+    cur = cur.select(*cols)
     s = cur.alias("s")
     p = part.alias("p")
     j = s.join(p, F.col("s.uid") == F.col("p.uid"), "full_outer")
@@ -92,15 +87,12 @@ def merge_sequences(spark: SparkSession, state_path: str, batch: DataFrame, batc
         pick(F.col("s.tail"), F.col("p.tail"), keep_last(F.concat("s.tail", "p.tail"), tail)).alias("tail"),
         F.when(use_p, F.lit(batch_id).cast("long")).otherwise(F.col("s.last_batch")).alias("last_batch"),
         F.coalesce("s._bucket", "p._bucket").alias("_bucket"))
-    checkpoint_root(spark)
-    merged = merged.repartition("_bucket").checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(state_path))
+    replace_buckets(spark, state_path, merged)
 
 
 def sequences_table(spark: SparkSession, state_path: str) -> DataFrame:
     """(uid, n_events, first_ts, last_ts, sequence) from the state table."""
-    st = spark.read.parquet(state_path)
+    st = read_state(spark, state_path)
     return st.select("uid", "n_events", "first_ts", "last_ts",
                      F.array_join(F.transform("tail", lambda x: x["token"]), ";").alias("sequence"))
 
