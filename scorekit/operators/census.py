@@ -10,8 +10,9 @@ become '-' is DateComplicateString; anything else is String.  Typed cells are
 Integer (whole numbers, booleans), Float, NaN, Inf, DateObj (dates and
 timestamps) or Unknown (arrays, maps, structs, binary).
 
-The classifier is one ``when`` chain per column, evaluated JVM-side inside
-generated code; a census is one pass that counts (column, kind) pairs.
+The classifier is one ``when`` chain over a column of cells, evaluated JVM-side.
+A census first turns every cell into a row, so that the generated code holds the
+chain once, however many columns there are, and then counts (column, kind) pairs.
 """
 
 from __future__ import annotations
@@ -88,12 +89,12 @@ def cell_kind(x: Column, dtype: T.DataType) -> Column:
 
 
 def kinds_long(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
-    """(id, column_name, kind, text) per cell: one projection, then an unpivot."""
+    """(id, column_name, kind, text) per cell: an unpivot, then one projection for the text cells of all columns."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cells = [F.struct(F.lit(c).alias("column_name"), cell_kind(F.col(c), types[c]).alias("kind"),
-                      F.col(c).cast("string").alias("text")) for c in columns]
+    typed = {c: F.lit(None).cast("string") if isinstance(types[c], T.StringType) else cell_kind(F.col(c), types[c]) for c in columns}
+    cells = [F.struct(F.lit(c).alias("column_name"), typed[c].alias("kind"), F.col(c).cast("string").alias("text")) for c in columns]
     return df.select(id_col, F.explode(F.array(*cells)).alias("c")).select(
-        id_col, "c.column_name", "c.kind", "c.text")
+        id_col, "c.column_name", F.coalesce("c.kind", text_kind(F.col("c.text"))).alias("kind"), "c.text")
 
 
 def census(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
@@ -143,26 +144,36 @@ def violations(census_table: DataFrame, types: DataFrame) -> DataFrame:
             .select("column_name", "type", "kind", "n"))
 
 
-def cast_cell(x: Column, kind: Column, target: str) -> Column:
+def cast_text(x: Column, target: str) -> Column:
+    """Cast one text cell to ``target``, testing only what tells the kinds that fit from the others."""
+    cleaned = remove_symbols(x)
+    number = cleaned.rlike(FLOAT_TEXT)
+    if target == "Number":
+        return (F.when(x.isNull() | (F.length(x) == 0), F.lit(0.0))
+                .when(number, F.regexp_replace(cleaned, "_", "").try_cast("double")))
+    if target == "String":
+        return F.when(x.isNull(), F.lit("")).when(number | complicated_date(x).isNull(), x)
+    if target == "Date":
+        return F.when(number, F.when(F.length(cleaned) == 8, F.try_to_timestamp(x, F.lit("yyyyMMdd")))).otherwise(complicated_date(x))
+    return x
+
+
+def cast_cell(x: Column, dtype: T.DataType, target: str) -> Column:
     """Cast one raw cell to ``target`` (Number, String or Date) by its kind; kinds that do not fit give null.
 
     Number: finite numbers and numeric strings (symbols removed) as doubles,
     8-digit dates as their integer value, empty cells as 0.  String: text as stored,
     numbers in text form, null as ''.  Date: the three date kinds as timestamps.
     """
-    text = x.cast("string")
-    cleaned = remove_symbols(text)
+    if isinstance(dtype, T.StringType):
+        return cast_text(x, target)
+    kind = cell_kind(x, dtype)
     if target == "Number":
-        return (F.when(kind.isin("Integer", "Float"), x.cast("double"))
-                .when(kind.isin("IntegerStoredAsString", "FloatStoredAsString", "DateString"),
-                      F.regexp_replace(cleaned, "_", "").try_cast("double"))
-                .when(kind.isin("Empty", "EmptyString"), F.lit(0.0)))
+        number = isinstance(dtype, (T.NumericType, T.BooleanType))
+        return F.when(kind == "Empty", F.lit(0.0)).when(kind.isin("Integer", "Float"), x.cast("double") if number else F.lit(None))
     if target == "String":
-        return (F.when(kind == "Empty", F.lit(""))
-                .when(kind.isin("IntegerStoredAsString", "FloatStoredAsString", "EmptyString", "DateString", "String",
-                                "Integer", "Float"), text))
+        return F.when(kind == "Empty", F.lit("")).when(kind.isin("Integer", "Float"), x.cast("string"))
     if target == "Date":
-        return (F.when(kind == "DateObj", x.cast("timestamp"))
-                .when(kind == "DateString", F.try_to_timestamp(text, F.lit("yyyyMMdd")))
-                .when(kind == "DateComplicateString", complicated_date(text)))
-    return text
+        return F.when(kind == "DateObj", x.cast("timestamp")) if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)) \
+            else F.lit(None).cast("timestamp")
+    return x.cast("string")

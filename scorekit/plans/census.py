@@ -1,7 +1,7 @@
 """Raw-column census jobs on uploaded intake cells: kinds, types, violations, casts, distinct values.
 
-The raw table keeps every uploaded cell as text.  One projection classifies
-every cell (see :mod:`scorekit.operators.census`), one aggregation counts the
+The raw table keeps every uploaded cell as text.  Every cell becomes a row and is
+classified (see :mod:`scorekit.operators.census`), one aggregation counts the
 kinds per column, and everything else -- suggested types, violation counts,
 the profile row -- is derived from that small count table.  Declared types
 come from ``column_specs``.
@@ -98,7 +98,7 @@ def cast_columns(spark: SparkSession, folder: str, strict: bool = False) -> Data
         if found:
             raise TypeViolation(", ".join(f"{r['column_name']}: {r['n']} {r['kind']}" for r in found))
     schema = {f.name: f.dataType for f in df.schema.fields}
-    out = [C.cast_cell(F.col(c), C.cell_kind(F.col(c), schema[c]), types.get(c, "Other")).alias(c) for c in cols]
+    out = [C.cast_cell(F.col(c), schema[c], types.get(c, "Other")).alias(c) for c in cols]
     return df.select(ID, *out)
 
 

@@ -101,3 +101,23 @@ def test_cast_and_basic_info_run(spark, odd):
 def test_distinct_values_match_sql(spark, request, which):
     check(spark, P.distinct_values, "distinct_values", request.getfixturevalue(which),
           ["column_name", "num_value", "text_value"])
+
+
+def test_casts_agree_with_kinds(spark):
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(CELLS)], "id int, x string")
+    rows = df.select("x", *[C.cast_text(df["x"], t).alias(t) for t in ("Number", "String", "Date")]).collect()
+    numbers = {"IntegerStoredAsString", "FloatStoredAsString", "DateString"}
+    for r in rows:
+        kind = py_kind(r["x"])
+        assert (r["Number"] is not None) == (kind in numbers | {"Empty", "EmptyString"}), r
+        assert r["String"] == (None if kind == "DateComplicateString" else r["x"] or ""), r
+        assert (r["Date"] is not None) == (kind in {"DateString", "DateComplicateString"}), r
+
+
+def test_generated_code_compiles(spark, odd):
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # a failure to compile is an error now
+    try:
+        P.type_census(spark, odd).collect()
+        P.cast_columns(spark, odd).collect()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
