@@ -22,6 +22,7 @@ Null texts have no letter.  Without training texts every text is rejected.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -47,11 +48,13 @@ LETTER_SPREAD = 2.5
 #: Characters of evidence on which the score of a prediction rests.
 SCORE_CHARS = 12
 UNKNOWN = "und"
+#: Characters beyond 16 bits, and the letter as which all letters among them count.
+BEYOND_16_BITS, RARE_LETTER = re.compile("[\U00010000-\U0010ffff]"), "\ua66e"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _letters() -> np.ndarray:
-    """The letter counted for every 16-bit character code; others, also those beyond 16 bits, are blanks."""
+    """The letter counted for every 16-bit character code; others are blanks."""
     table = np.full(65536, BLANK, dtype=np.uint16)
     for c in range(65536):
         if chr(c).isalpha():
@@ -68,7 +71,7 @@ def gram_codes(texts: list, table: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     x = table[np.frombuffer(joined.encode("utf-16-le", "surrogatepass"), dtype=np.uint16)]
     sizes = np.array([len(t or "") + ORDER - 1 for t in texts], dtype=np.int64)
     if sizes.sum() != len(x):
-        sizes = np.array([len((t or "").encode("utf-16-le", "surrogatepass")) // 2 + ORDER - 1 for t in texts], dtype=np.int64)
+        return gram_codes([BEYOND_16_BITS.sub(lambda c: RARE_LETTER if c[0].isalpha() else " ", t or "") for t in texts], table)
     starts = np.cumsum(sizes) - sizes
     marks = (starts[:, None] + np.arange(ORDER - 1)).ravel()
     x[marks] = 0
