@@ -41,8 +41,9 @@ ORDER = 4
 BLANK = 32
 #: Probabilities (grams times languages) of a block; it bounds what is broadcast at a time.
 BLOCK_COSTS = 8_000_000
-#: Standard deviations of cross-entropy above the middle at which a text is rejected; texts mixing known languages stay well below.
-REJECT_AT = 20.0
+#: Standard deviations of cross-entropy above the middle at which a text is rejected.  Measured: known texts, also those mixing
+#: two known languages, stay below 11; sentences in other languages start at 14, random letters at 17.
+REJECT_AT = 13.0
 #: Standard deviation of the bits of one letter, by which short texts scatter.
 LETTER_SPREAD = 2.5
 #: Characters of evidence on which the score of a prediction rests.
