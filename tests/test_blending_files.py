@@ -47,3 +47,10 @@ def test_blend_search_beats_equal_weights(spark, sf01):
     again = BL.candidate_fitness(rows, [(0, w)]).collect()[0]["auc"]
     assert again == pytest.approx(row["auc"], abs=1e-12)
     assert row["auc"] >= eq - 0.002
+
+
+def test_equal_weights_on_worked_values(spark):
+    rows = spark.createDataFrame([(1, [.5, .2, .4, .8]), (0, [.3, .5, .1, .2]), (0, [.4, .5, .2, .1]), (1, [.9, .2, .8, .8])],
+                                 "y int, s array<double>")
+    got = BL.candidate_fitness(rows, [(0, [0.25] * 4)]).collect()[0]
+    assert got["auc"] == 1 and got["mse"] == pytest.approx(0.136719, abs=1e-6)

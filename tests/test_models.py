@@ -120,3 +120,8 @@ def test_softmax_loss_matches_numpy(spark):
     got = M.softmax_cross_entropy(df, "logits", "label").collect()[0]["loss"]
     want = np.mean([np.log(np.exp(np.array(z) - max(z)).sum()) - (z[y] - max(z)) for z, y in zip(logits, labels)])
     assert got == pytest.approx(want)
+
+
+def test_jobs_run_side_by_side_keep_their_order(spark):
+    jobs = [lambda n=n: spark.range(n).count() for n in range(12)]
+    assert MD.side_by_side(spark, jobs) == list(range(12))
