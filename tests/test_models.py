@@ -47,6 +47,22 @@ def test_tree_rule_rates_match_their_rows(spark, sf01):
         assert apps.loc[mask, "label"].mean() == pytest.approx(rec["bad_rate"])
 
 
+@pytest.fixture(scope="module")
+def endless(spark, tmp_path_factory):
+    """Made-up applications: a third have an infinite income, and only those are bad."""
+    folder = str(tmp_path_factory.mktemp("endless"))
+    incomes = [math.inf, -math.inf, math.nan]
+    rows = [(i, incomes[i % 3], int(i % 3 == 0), i // 3 % 2, 20200101 + 20000 * (i % 2)) for i in range(900)]
+    frame = spark.createDataFrame(rows, "app_id long, income double, label int, domain int, apply_date int")
+    frame.withColumns({f: F.lit(1.0) for f in MD.NUMERIC_FEATURES if f != "income"}).coalesce(1).write.parquet(f"{folder}/applications.parquet")
+    return folder
+
+
+def test_null_importance_takes_infinite_values(spark, endless):
+    gains = {r["feature"]: r["gain"] for r in MD.null_importance(spark, endless, runs=0, trees=2).collect()}
+    assert max(gains, key=gains.get) == "income" and gains["income"] > 0
+
+
 def test_shuffled_labels_are_a_permutation(spark, odd):
     base = MD._labelled(spark, odd)
     shuffled = MD.shuffled_labels(base, "t")
