@@ -63,6 +63,11 @@ def test_null_importance_takes_infinite_values(spark, endless):
     assert max(gains, key=gains.get) == "income" and gains["income"] > 0
 
 
+def test_stacking_takes_infinite_values(spark, endless):
+    scores = {r["app_id"]: r["score"] for r in MD.stack_models(spark, endless, folds=2).collect()}
+    assert len(scores) == 450 and all((s > 0.5) == (i % 3 == 0) for i, s in scores.items())
+
+
 def test_shuffled_labels_are_a_permutation(spark, odd):
     base = MD._labelled(spark, odd)
     shuffled = MD.shuffled_labels(base, "t")
