@@ -68,6 +68,11 @@ def test_stacking_takes_infinite_values(spark, endless):
     assert len(scores) == 450 and all((s > 0.5) == (i % 3 == 0) for i, s in scores.items())
 
 
+def test_selection_takes_infinite_values(spark, endless):
+    kept = [r["feature"] for r in MD.select_by_null_importance(spark, endless, runs=1, trees=2, filter_type="gain").collect() if r["keep"]]
+    assert kept == ["income"]
+
+
 def test_shuffled_labels_are_a_permutation(spark, odd):
     base = MD._labelled(spark, odd)
     shuffled = MD.shuffled_labels(base, "t")
