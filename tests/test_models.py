@@ -73,6 +73,11 @@ def test_selection_takes_infinite_values(spark, endless):
     assert kept == ["income"]
 
 
+def test_transfer_takes_infinite_values(spark, endless):
+    scores = {r["app_id"]: r["score"] for r in MD.transfer_boost(spark, endless, rounds=1).collect()}
+    assert len(scores) == 450 and min(s for i, s in scores.items() if i % 3 == 0) > max(s for i, s in scores.items() if i % 3)
+
+
 def test_shuffled_labels_are_a_permutation(spark, odd):
     base = MD._labelled(spark, odd)
     shuffled = MD.shuffled_labels(base, "t")
