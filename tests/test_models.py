@@ -78,6 +78,11 @@ def test_transfer_takes_infinite_values(spark, endless):
     assert len(scores) == 450 and min(s for i, s in scores.items() if i % 3 == 0) > max(s for i, s in scores.items() if i % 3)
 
 
+def test_tree_rules_take_infinite_values(spark, endless):
+    found = sorted((r["n"], r["bad_rate"], r["rule"].startswith("income > ")) for r in MD.tree_rules(spark, endless).collect())
+    assert found == [(300, 1.0, True), (600, 0.0, False)]
+
+
 def test_shuffled_labels_are_a_permutation(spark, odd):
     base = MD._labelled(spark, odd)
     shuffled = MD.shuffled_labels(base, "t")
