@@ -4,6 +4,8 @@ A pair says that one document is better than another.  The chance of that is the
 logistic function of the difference of their scores, and a score is the sum of
 one weight per measure of the text, looked up in that measure's range.  The
 weights minimise the logistic loss on the differences between paired documents.
+Every labelled document is in a pair: those of the rarer kind take turns as partners
+of the others.
 
 A pair tells only which is better, not where good begins.  So the threshold is a
 quantile of the scores: the share of worse documents among those it learned from.
@@ -16,18 +18,24 @@ documents to pair, every score is 0.5.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekit.llm.batches import add_columns
+from scorekit.operators.ranking import exact_quantiles, number_rows
+from scorekit.session import run_folder
 
 MEASURES = ("words", "distinct", "neighbours", "commonest", "line_repeats", "word_length", "upper", "digits", "marks", "symbols", "other", "short_lines")
 RANGES = 12
-#: Preference pairs drawn for fitting, labelled documents they're drawn from, and steps of the fit.
-PAIRS, SAMPLE, STEPS = 60_000, 12_000, 300
+#: Weights of all ranges of all measures.
+SIZE = len(MEASURES) * RANGES
+#: Newton steps of the fit at most, the largest change of a weight in one, the change that ends it, and the penalty on squared weights.
+STEPS, STRIDE, SETTLED, PENALTY = 15, 3.0, 1e-3, 1e-3
 
 
 def _classes() -> np.ndarray:
@@ -78,39 +86,94 @@ class PairwiseRanking:
         return 1 / (1 + np.exp(-np.clip((self.raw(x) - self.threshold) / self.scale, -30, 30)))
 
 
-def fit(sample: list[tuple[str, int]], seed: int = 7) -> PairwiseRanking:
-    """Learn from pairs of one document labelled 1 and one labelled 0."""
-    x = measures([t for t, _ in sample], _classes()) if sample else np.zeros((0, len(MEASURES)))
-    y = np.array([label for _, label in sample], dtype=np.int64)
-    good, bad = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
-    model = PairwiseRanking([np.zeros(0)] * len(MEASURES), np.zeros(len(MEASURES) * RANGES), 0.0, 1.0)
-    if not len(good) or not len(bad):
-        return model
+def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the measures of its texts in place of them (column ``measures``)."""
+    def make() -> Callable[[list], dict[str, object]]:
+        table = _classes()
+        return lambda texts: {text: list(measures(texts, table))}
+
+    return add_columns(docs, text, f"`{text}` array<double>", make).withColumnRenamed(text, "measures")
+
+
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    """A column of arrays, one value per measure, as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(-1, len(MEASURES))
+
+
+def preference_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs of a document labelled 1 and one labelled 0 by their places (columns better and worse), as many as the commoner kind has documents."""
+    numbered = number_rows(placed, ["label"], ["draw"], "position", "of")
+    one, other = (numbered.filter(F.col("label") == k).select(F.col("places").alias(name), "position", "of") for k, name in ((1, "better"), (0, "worse")))
+    fewest = min(r["count"] for r in placed.groupBy("label").count().collect())
+    slot = (F.col("position") % fewest).alias("slot")
+    return one.select("better", slot).join(other.select("worse", slot), "slot").select("better", "worse")
+
+
+def _slopes(pairs: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the logistic loss, summed over all pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SIZE + 1, SIZE))
+        for b in batches:
+            difference = np.zeros((b.num_rows, SIZE), np.float32)
+            row = np.arange(b.num_rows)[:, None]
+            difference[row, _matrix(b.column("better"), int)] = 1
+            difference[row, _matrix(b.column("worse"), int)] -= 1
+            doubt = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+            total[0] -= doubt @ difference
+            total[1:] += difference.T @ (difference * (doubt * (1 - doubt))[:, None].astype(np.float32))
+        yield pa.RecordBatch.from_pydict({"at": np.arange(total.size, dtype=np.int32), "value": total.ravel()})
+
+    total = np.zeros((SIZE + 1) * SIZE)
+    for r in pairs.mapInArrow(run, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
+        total[r["at"]] = r["value"]
+    return total[:SIZE], total[SIZE:].reshape(SIZE, SIZE)
+
+
+def fit(labelled: DataFrame | list[tuple[str, int]]) -> PairwiseRanking:
+    """Learn from all documents labelled 1 or 0: a table with ``measures`` and ``label``, or a list of texts and labels."""
+    if isinstance(labelled, list):
+        labelled = measure(SparkSession.active().createDataFrame(labelled, "text string, label int"))
+    spark, folder = labelled.sparkSession, run_folder(labelled.sparkSession, "quality")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    known = stored(labelled.filter("label in (0, 1)").select("measures", F.col("label").cast("int").alias("label")), "measures")
     # edges at quantiles of both kinds alike, so that a rare kind gets ranges of its own
-    q = np.linspace(0, 1, RANGES // 2 + 2)[1:-1]
-    model.edges = [np.unique(np.concatenate([np.quantile(x[g, k], q) for g in (good, bad)]))[:RANGES - 1] for k in range(len(MEASURES))]
-    rng = np.random.default_rng(seed)
-    places, size = model.places(x), len(MEASURES) * RANGES
-    dense = np.zeros((len(x), size), dtype=np.float32)
-    np.put_along_axis(dense, places, 1.0, axis=1)
-    better, worse = rng.choice(good, PAIRS), rng.choice(bad, PAIRS)
-    w, speed, seen = np.zeros(size), np.zeros(size), np.zeros(size)
-    for step in range(1, STEPS + 1):
-        s = dense @ w.astype(np.float32)
-        doubt = 1 / (1 + np.exp(np.clip(s[better] - s[worse], -30, 30)))
-        pull = np.bincount(better, doubt, len(x)) - np.bincount(worse, doubt, len(x))
-        g = -(dense.T @ pull.astype(np.float32)) / PAIRS + 1e-3 * w
-        speed, seen = 0.9 * speed + 0.1 * g, 0.99 * seen + 0.01 * g * g
-        w -= 0.05 * (speed / (1 - 0.9 ** step)) / (np.sqrt(seen / (1 - 0.99 ** step)) + 1e-8)
-    model.weights = w
-    s = model.raw(x)
-    model.threshold = float(np.quantile(s, len(bad) / len(x)))
-    low, high = np.median(s[bad]), np.median(s[good])
+    q = np.linspace(0, 1, RANGES // 2 + 2)[1:-1].tolist()
+    kinds = {r["label"]: r for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *[
+        F.percentile_approx(F.col("measures")[k], q).alias(f"m{k}") for k in range(len(MEASURES))]).collect()}
+    model = PairwiseRanking([np.zeros(0)] * len(MEASURES), np.zeros(SIZE), 0.0, 1.0)
+    if len(kinds) < 2:
+        return model
+    model.edges = [np.unique([kinds[1][f"m{k}"], kinds[0][f"m{k}"]])[:RANGES - 1] for k in range(len(MEASURES))]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            at = model.places(_matrix(b.column("measures"), float))
+            yield pa.RecordBatch.from_pydict({"label": b.column("label"), "draw": b.column("draw"), "places": pa.array(list(at), pa.list_(pa.int32()))})
+
+    placed = stored(known.withColumn("draw", F.xxhash64("measures")).mapInArrow(places, "label int, draw long, places array<int>"), "places")
+    pairs = stored(preference_pairs(placed), "pairs")
+    count = max(kinds[0]["n"], kinds[1]["n"])
+    for _ in range(STEPS):
+        gradient, curvature = _slopes(pairs, model.weights)
+        step = np.linalg.solve(curvature / count + PENALTY * np.eye(SIZE), gradient / count + PENALTY * model.weights)
+        model.weights = model.weights - step * min(1.0, STRIDE / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < SETTLED:
+            break
+
+    weight = F.array(*[F.lit(float(w)) for w in model.weights])
+    scores = stored(placed.select("label", F.aggregate("places", F.lit(0.0), lambda total, at: total + F.get(weight, at)).alias("score")), "scores")
+    model.threshold = exact_quantiles(scores, [], "score", [kinds[0]["n"] / (kinds[0]["n"] + kinds[1]["n"])]).first()["quantile"]
+    middle = {r["label"]: r["score"] for r in scores.groupBy("label").agg(F.percentile_approx("score", 0.5).alias("score")).collect()}
     # the quantile lies on a document; move it to the middle of the gap above or below that document
-    below, above = s[s < model.threshold], s[s > model.threshold]
-    if len(below) and len(above):
-        model.threshold = float((below.max() + above.min()) / 2)
-    model.scale = float(max((high - low) / 8, 1e-3))
+    gap = scores.agg(F.max(F.when(F.col("score") < model.threshold, F.col("score"))).alias("below"),
+                     F.min(F.when(F.col("score") > model.threshold, F.col("score"))).alias("above")).first()
+    if gap["below"] is not None and gap["above"] is not None:
+        model.threshold = (gap["below"] + gap["above"]) / 2
+    model.scale = max((middle[1] - middle[0]) / 8, 1e-3)
     return model
 
 
