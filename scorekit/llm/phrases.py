@@ -122,32 +122,82 @@ def _inside(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield inside
 
 
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]]))
+
+
+def count_in_tasks(docs: DataFrame, sizes: tuple[int, int], pairs: object, lead: int) -> DataFrame:
+    """Occurrences of all phrases of the two ``sizes`` in some texts at a time (part, shard, hashes, n).
+
+    One row holds those whose hashes agree in the first ``lead`` bits (the part), as
+    arrays: the next 32 bits of each hash, and a byte for the count.
+    """
+    edges = np.arange((1 << lead) + 1, dtype=np.uint64) << np.uint64(40)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []  # hash and count as one number, from small blocks too, so that rows don't get short
+
+        def dealt() -> pa.RecordBatch:
+            every = held[0] if len(held) == 1 else np.sort(np.concatenate(held))
+            held.clear()
+            cuts = np.searchsorted(every, edges)
+            hashes, n = (every >> np.uint64(8)).astype(np.uint32), every.astype(np.uint8)
+            parts = np.flatnonzero(cuts[1:] > cuts[:-1])
+            spans = list(zip(cuts[parts].tolist(), cuts[parts + 1].tolist()))
+            return pa.RecordBatch.from_pydict({"part": parts.astype(np.int32), "shard": np.full(len(parts), TaskContext.get().partitionId() % SHARDS, np.int32),
+                                               **{name: pa.array([c[i:j].tobytes() for i, j in spans], pa.binary()) for name, c in (("hashes", hashes), ("n", n))}})
+
+        def mined(lang: str, block: Block) -> Iterator[pa.RecordBatch]:
+            words, codes = block.done()
+            possible = None
+            for size, (hashes, inside) in enumerate(zip(_phrase_hashes(lang, words, codes), _inside(codes)), 1):
+                if size == 2 and pairs:
+                    possible = inside & contains(pairs.value, hashes)
+                if size not in sizes:
+                    continue
+                if possible is not None:
+                    inside = np.logical_and.reduce([possible[k:k + len(inside)] for k in range(size - 1)])
+                every = np.sort(hashes[inside]) >> np.uint64(32 - lead)
+                starts = _runs(every)
+                # SUPPORT occurrences in one place make a phrase frequent, so more needn't be told
+                n = np.minimum(np.diff(np.append(starts, len(every))), SUPPORT)
+                held.append(every[starts] << np.uint64(8) | n.astype(np.uint64))
+                if sum(map(len, held)) > BLOCK // 2:
+                    yield dealt()
+
+        yield from _blocks(batches, mined)
+        if held:
+            yield dealt()
+
+    return docs.mapInArrow(run, "part int, shard int, hashes binary, n binary")
+
+
 def mine_shards(docs: DataFrame, sizes: tuple[int, int], pairs: object = None) -> DataFrame:
     """Hashes of the phrases of the two ``sizes`` (in words) that may be frequent, from all shards.
 
-    ``pairs`` is a broadcast bitmap of the pairs that a phrase may hold.
+    ``pairs`` is a broadcast bitmap of the pairs that a phrase may hold.  The bits kept of a
+    hash are more than a bitmap tells apart.  Phrases that differ in later ones only are
+    added up, which may let one more through to the exact count, but loses none.
     """
-    def mined(lang: str, block: Block) -> Iterator[pa.RecordBatch]:
-        words, codes = block.done()
-        shard = pa.scalar(TaskContext.get().partitionId() % SHARDS, pa.int32())
-        possible = None
-        for size, (hashes, inside) in enumerate(zip(_phrase_hashes(lang, words, codes), _inside(codes)), 1):
-            if size == 2 and pairs:
-                possible = inside & contains(pairs.value, hashes)
-            if size not in sizes:
-                continue
-            if possible is not None:
-                inside = np.logical_and.reduce([possible[k:k + len(inside)] for k in range(size - 1)])
-            every = np.sort(hashes[inside])
-            starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(every)), bool), every[1:] != every[:-1]]))
-            yield from _slices({"shard": pa.repeat(shard, len(starts)), "hash": every[starts].view(np.int64),
-                                "n": np.diff(np.append(starts, len(every))).astype(np.int32)})
-
-    # a task names a phrase about once, so counting before the shuffle would add up nothing; one shuffle serves both counts
-    found = docs.mapInArrow(lambda b: _blocks(b, mined), "shard int, hash long, n int").repartition("hash")
-    local = found.groupBy("hash", "shard").agg(F.sum("n").alias("n")).filter(F.col("n") >= LOWERED)
-    unseen = SHARDS * (LOWERED - 1)
-    return local.groupBy("hash").agg(F.sum(F.col("n") - (LOWERED - 1)).alias("surplus")).filter(F.col("surplus") + unseen >= SUPPORT).select("hash")
+    lead = (max(64, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length()
+    rest = np.uint64(32 - lead)
+
+    def united(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # hash, shard and count make one number, so that a single sort brings together what is added up
+        every = np.sort(np.concatenate([
+            np.frombuffer(h, np.uint32).astype(np.uint64) << np.uint64(16) | np.uint64(shard << 8) | np.frombuffer(n, np.uint8)
+            for b in batches for shard, h, n in zip(*(b.column(c).to_pylist() for c in ("shard", "hashes", "n")))]))
+        local = every >> np.uint64(8)
+        starts = _runs(local)
+        surplus = np.maximum(np.add.reduceat(every & np.uint64(255), starts).astype(np.int64) - (LOWERED - 1), 0)
+        found = local[starts] >> np.uint64(8)
+        starts = _runs(found)
+        good = found[starts][np.add.reduceat(surplus, starts) + SHARDS * (LOWERED - 1) >= SUPPORT]
+        whole = (np.uint64(key[0].as_py()) << np.uint64(32) | good) << rest
+        yield pa.RecordBatch.from_pydict({"hash": whole.view(np.int64)})
+
+    return count_in_tasks(docs, sizes, pairs, lead).groupBy("part").applyInArrow(united, "hash long")
 
 
 def count_phrases(docs: DataFrame, candidates: object) -> DataFrame:

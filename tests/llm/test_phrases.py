@@ -51,5 +51,14 @@ def test_phrases_equal_brute_force(spark, monkeypatch, block):
     assert got == brute(rows, 60)
 
 
+def test_counts_take_five_bytes_a_phrase(spark):
+    rng = random.Random(4)
+    text = " ".join(f"w{rng.randrange(3000)}" for _ in range(40_000))
+    words = text.split()
+    rows = phrases.count_in_tasks(spark.createDataFrame([("en", text)], "lang string, text string").coalesce(1), (1, 2), None, 6).collect()
+    assert len(rows) == 64
+    assert sum(len(r["hashes"]) + len(r["n"]) for r in rows) == 5 * (len(set(words)) + len(set(zip(words, words[1:]))))
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert phrases.find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
