@@ -68,6 +68,11 @@ def test_stacking_takes_infinite_values(spark, endless):
     assert len(scores) == 450 and all((s > 0.5) == (i % 3 == 0) for i, s in scores.items())
 
 
+def test_stacked_scores_are_read_from_stored_averages(spark, endless, tmp_path):
+    scores = MD.stack_models(spark, endless, folds=2, work=str(tmp_path))
+    assert scores.inputFiles() and all(f"{tmp_path}/averages" in f for f in scores.inputFiles())
+
+
 def test_selection_takes_infinite_values(spark, endless):
     kept = [r["feature"] for r in MD.select_by_null_importance(spark, endless, runs=1, trees=2, filter_type="gain").collect() if r["keep"]]
     assert kept == ["income"]
