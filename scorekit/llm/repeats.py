@@ -4,7 +4,8 @@ Strings of LENGTH bytes are judged.  The index is a family of suffix arrays: sor
 tables of suffixes of the texts read so far.  Texts come in batches, in order of
 their id.  A batch gets a suffix array of its own, which is merge-scanned against
 the existing levels for long matches and then becomes a level; levels of equal size
-are merged, so their number grows with the logarithm of the batches.
+are merged, so their number grows with the logarithm of the batches.  Each batch sorts
+the levels again, so the last one, which no other has to read, is the largest.
 
 A suffix array of every byte would be many times the texts.  Here it is sparse:
 within each window of LENGTH bytes, the piece with the smallest hash is the
@@ -39,8 +40,8 @@ from scorekit.session import checkpoint_root, run_folder
 LENGTH, PIECE = 100, 64
 #: Windows of a suffix at most.
 REACH = LENGTH - PIECE + 1
-#: Batches in which a table is indexed.
-BATCHES = 2
+#: Batches in which a table is read.  All but the last are indexed for later ones, and hold this share of the documents.
+BATCHES, INDEXED = 4, 0.25
 #: Bytes hashed at a time, few enough to stay in a processor's cache; a longer text is hashed as a whole.
 BLOCK = 200_000
 
@@ -289,7 +290,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", bat
     source = docs.select(number.alias("id"), F.col(text).alias("text"))
     repeated = spark.sparkContext.broadcast(bitmap(repeated_anchors(source), "anchor"))
     index = SuffixLevels(spark, run_folder(spark, "repeats"))
-    cuts = source.agg(F.percentile_approx("id", [i / batches for i in range(1, batches)], 10000)).first()[0] or [] if batches > 1 else []
+    cuts = source.agg(F.percentile_approx("id", [INDEXED * i / (batches - 1) for i in range(1, batches)], 10000)).first()[0] or [] if batches > 1 else []
     edges = [None, *sorted(set(cuts)), None]
     found = []
     for low, high in zip(edges, edges[1:]):
