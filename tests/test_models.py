@@ -166,3 +166,26 @@ def test_softmax_loss_matches_numpy(spark):
 def test_jobs_run_side_by_side_keep_their_order(spark):
     jobs = [lambda n=n: spark.range(n).count() for n in range(12)]
     assert MD.side_by_side(spark, jobs) == list(range(12))
+
+
+def test_learning_curve_shares_rows_in_one_partition_per_core(spark, tmp_path):
+    from scorekit.plans import models
+    from scorekit.sources.tables import NUMERIC_FEATURES
+
+    values = [f"cast(hash(id, {i}) % 1000 AS double) AS {c}" for i, c in enumerate(NUMERIC_FEATURES)]
+    rows = spark.range(2000).selectExpr("id AS app_id", "cast(hash(id, 0) % 1000 > 0 AS int) AS label", *values)
+    rows.write.parquet(f"{tmp_path}/applications.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shared = models._curve_frame(spark, str(tmp_path), 2)
+        assert shared.count() == 2000
+        assert shared.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        shared.unpersist()
+        curve = models.learning_curve(spark, str(tmp_path), folds=2, sizes=2).orderBy("train_fraction").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
+    assert [r["train_fraction"] for r in curve] == [0.5, 1.0]
+    assert all(r["train_mean"] > 0.95 and r["valid_mean"] > 0.95 for r in curve)
