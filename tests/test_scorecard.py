@@ -98,3 +98,23 @@ def test_stream_is_exact_across_batches_and_restarts(spark, sf01, tmp_path):
     expected = model.transform_long(apps, ["app_id"])
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_batches_and_state_do_not_grow_with_files_and_shuffle_partitions(spark, tmp_path):
+    rows = spark.range(700).selectExpr(
+        "id AS app_id", "cast(id % 97 AS double) AS amount", "cast(id % 89 AS double) AS income",
+        "cast(id % 83 AS double) AS risk_score", "cast(id % 79 AS double) AS loan_amount_ratio",
+        "cast(id % 3 = 0 AS int) AS label", "20200101 AS apply_date")
+    rows.repartition(70).write.parquet(f"{tmp_path}/applications.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        out = S.woe_transform_stream(spark, str(tmp_path), f"{tmp_path}/work")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert out.count() == out.select("app_id", "feature").distinct().count() == 4 * 700
+    checkpoint = tmp_path / "work" / "checkpoint"
+    assert [p.name for p in (checkpoint / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    stores = [p for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(stores) <= 2 * spark.sparkContext.defaultParallelism
