@@ -172,6 +172,7 @@ def test_learning_curve_shares_rows_in_one_partition_per_core(spark, tmp_path):
     from scorekit.plans import models
     from scorekit.sources.tables import NUMERIC_FEATURES
 
+    # applications made up for the test
     values = [f"cast(hash(id, {i}) % 1000 AS double) AS {c}" for i, c in enumerate(NUMERIC_FEATURES)]
     rows = spark.range(2000).selectExpr("id AS app_id", "cast(hash(id, 0) % 1000 > 0 AS int) AS label", *values)
     rows.write.parquet(f"{tmp_path}/applications.parquet")

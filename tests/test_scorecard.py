@@ -101,6 +101,7 @@ def test_stream_is_exact_across_batches_and_restarts(spark, sf01, tmp_path):
 
 
 def test_stream_batches_and_state_do_not_grow_with_files_and_shuffle_partitions(spark, tmp_path):
+    # applications made up for the test
     rows = spark.range(700).selectExpr(
         "id AS app_id", "cast(id % 97 AS double) AS amount", "cast(id % 89 AS double) AS income",
         "cast(id % 83 AS double) AS risk_score", "cast(id % 79 AS double) AS loan_amount_ratio",
